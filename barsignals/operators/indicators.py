@@ -101,12 +101,12 @@ def with_kdj(
     code_col: str = "code",
     keep_intermediate: bool = False,
 ) -> DataFrame:
-    """Add k, d, j, prev_j and is_last to every bar of every stock.
+    """Add k, d, j, prev_j, next_date and is_last to every bar of every stock.
 
     ``bars`` needs ``code``, ``date``, ``high``, ``low`` and ``close`` with one
     row per (code, date); other columns pass through. ``prev_j`` is the J of
-    the stock's preceding bar and ``is_last`` marks its latest bar, both from
-    the same single pass. With ``keep_intermediate`` the rolling ``low_n``,
+    the stock's preceding bar, ``next_date`` the date of its following bar and
+    ``is_last`` marks its latest bar, all from the same single pass. With ``keep_intermediate`` the rolling ``low_n``,
     ``high_n`` and ``rsv`` stay as columns too.
     """
     _check_params(n, m)
@@ -116,9 +116,9 @@ def with_kdj(
         "*",
         low_n.alias("low_n"),
         high_n.alias("high_n"),
-        F.lead("date").over(by_date(code_col)).isNull().alias("is_last"),
+        F.lead("date").over(by_date(code_col)).alias("next_date"),
     )
-    staged = staged.withColumn(
+    staged = staged.withColumn("is_last", F.col("next_date").isNull()).withColumn(
         "rsv", rsv_of(F.col("close"), F.col("low_n"), F.col("high_n"))
     )
     if not keep_intermediate:

@@ -1,7 +1,8 @@
 """Explicit schemas for every table the library reads or writes.
 
 Nothing is inferred: codes are six-digit strings whose leading zeros matter,
-so every read passes one of these schemas.
+so every read passes one of these schemas. Feed timestamps are exchange-local
+wall-clock times with no zone, hence ``TIMESTAMP_NTZ``.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ BAR_FEED = T.StructType(
         T.StructField("amount", T.DoubleType()),
         T.StructField("outstanding_share", T.DoubleType()),
         T.StructField("turnover", T.DoubleType()),
-        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
     ]
 )
 
@@ -79,3 +80,12 @@ SIGNALS = T.StructType(
         T.StructField("message", T.StringType()),
     ]
 )
+
+UNIVERSE = T.StructType(
+    [
+        T.StructField("code", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("exchange", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+    ]
+)

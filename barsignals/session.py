@@ -8,6 +8,7 @@ folder, so a lost executor can always re-read them.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,16 +17,23 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names.
+    """The shared checkpoint folder the session names, made active for ``checkpoint()``.
 
-    Raises if none is configured: writing jobs need a folder every executor
-    can reach.
+    On a cluster the folder must be configured (``spark.checkpoint.dir``), so
+    that every executor can reach what a job writes there. A local-mode
+    session runs on one machine, so when it names no folder a fresh local one
+    is taken.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; configure a shared folder for job outputs"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; configure a shared folder for job outputs"
+            )
+        root = tempfile.mkdtemp(prefix="barsignals-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
