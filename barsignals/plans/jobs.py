@@ -23,6 +23,7 @@ from barsignals.operators import refresh as R
 from barsignals.operators import universe as U
 from barsignals.operators.bars import (
     current_bars,
+    distinct_history,
     require_unique_bars,
     stored_bars,
 )
@@ -81,8 +82,11 @@ def ingest_feed(
 
 
 def import_history(history: DataFrame, store_dir: str) -> None:
-    """Load a flat history table into a per-code store, replacing it whole."""
-    write_parquet_store(history, store_dir, replace_all=True)
+    """Load a flat history table into a per-code store, replacing it whole.
+
+    The store holds each row once: identical rows of the table collapse.
+    """
+    write_parquet_store(distinct_history(history), store_dir, replace_all=True)
 
 
 def refresh_store(

@@ -403,6 +403,73 @@ WHERE s.open IS DISTINCT FROM c.open OR s.high IS DISTINCT FROM c.high OR s.low
    OR s.close IS DISTINCT FROM c.close OR s.volume IS DISTINCT FROM c.volume
    OR s.amount IS DISTINCT FROM c.amount OR s.turnover IS DISTINCT FROM c.turnover"""
 
+def accepted_ctes(seeded: bool) -> str:
+    """CTEs ending in ``accepted`` (streamed rows kept) and ``rejected``.
+
+    Rows are taken per symbol in fetch order, then date order; a row is kept
+    when its date is later than every earlier row's date and, if ``seeded``,
+    than its code's last stored date.
+    """
+    seed = "(SELECT max(date) FROM stock_history h WHERE h.code = substr(f.symbol, 3))" if seeded else "NULL"
+    values = ", ".join(_finite(c) for c in _PRICES + ["outstanding_share"])
+    return f"""
+streamed AS (
+    SELECT substr(symbol, 3) AS code, symbol, date, {values}, fetched_at,
+           max(date) OVER (PARTITION BY symbol ORDER BY fetched_at, date
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+           {seed} AS seed
+    FROM bar_feed f
+),
+judged AS (
+    SELECT *, date > coalesce(greatest(before, seed), before, seed, DATE '0001-01-01') AS accepted
+    FROM streamed
+),
+accepted AS (SELECT * FROM judged WHERE accepted),
+rejected AS (SELECT * FROM judged WHERE NOT accepted)"""
+
+
+STREAM_SIGNALS = "WITH RECURSIVE " + accepted_ctes(False) + "," + signals_ctes("accepted")
+
+STREAMING_KDJ = STREAM_SIGNALS + "\nSELECT code, date, k, d, j FROM kdj"
+
+STREAMING_SIGNAL_ALERTS = STREAM_SIGNALS + """
+SELECT s.code, s.date, s.j, s.signal, s.message, a.fetched_at
+FROM signals s JOIN accepted a ON a.code = s.code AND a.date = s.date
+WHERE s.signal <> 'HOLD'"""
+
+STREAMING_LATEST_SIGNAL = STREAM_SIGNALS + "\nSELECT code, date, j, signal, message FROM latest"
+
+STREAMING_DAILY_BREADTH = STREAM_SIGNALS + """
+SELECT date, count(*) AS bars,
+       count(*) FILTER (WHERE signal = 'BUY') AS buy,
+       count(*) FILTER (WHERE signal = 'SELL') AS sell
+FROM signals GROUP BY date"""
+
+STREAMING_FEED_QUARANTINE = "WITH " + accepted_ctes(False) + """
+SELECT r.symbol, r.date, r.fetched_at,
+       CASE WHEN a.symbol IS NULL THEN 'late'
+            WHEN r.open IS NOT DISTINCT FROM a.open AND r.high IS NOT DISTINCT FROM a.high
+             AND r.low IS NOT DISTINCT FROM a.low AND r.close IS NOT DISTINCT FROM a.close
+             AND r.volume IS NOT DISTINCT FROM a.volume AND r.amount IS NOT DISTINCT FROM a.amount
+             AND r.outstanding_share IS NOT DISTINCT FROM a.outstanding_share
+             AND r.turnover IS NOT DISTINCT FROM a.turnover THEN 'repeat'
+            ELSE 'restated' END AS reason
+FROM rejected r LEFT JOIN accepted a ON a.symbol = r.symbol AND a.date = r.date"""
+
+STREAMING_STORE_UPSERT = "WITH RECURSIVE " + accepted_ctes(True) + "," + STORED_BARS + f""",
+gained AS (SELECT DISTINCT code FROM accepted),
+upsert_bars AS (
+    SELECT * FROM stored_bars WHERE code IN (SELECT code FROM gained)
+    UNION
+    SELECT {_BAR_COLS} FROM accepted
+),""" + kdj_ctes("upsert_bars") + f"""
+SELECT b.*, k.k, k.d, k.j FROM upsert_bars b JOIN kdj k ON k.code = b.code AND k.date = b.date
+UNION ALL
+SELECT {_HIST_COLS} FROM (SELECT DISTINCT * FROM stock_history)
+WHERE code NOT IN (SELECT code FROM gained)"""
+
+STREAMING_RESTART = STREAMING_STORE_UPSERT
+
 ORACLES: dict[str, str] = {
     "kdj": KDJ,
     "rolling_low": ROLLING_LOW,
@@ -459,4 +526,11 @@ ORACLES: dict[str, str] = {
     "csv_history_scan": CSV_HISTORY_SCAN,
     "csv_history_sink": CSV_HISTORY_SINK,
     "store_layout_migration": STORE_LAYOUT_MIGRATION,
+    "streaming_kdj": STREAMING_KDJ,
+    "streaming_signal_alerts": STREAMING_SIGNAL_ALERTS,
+    "streaming_latest_signal": STREAMING_LATEST_SIGNAL,
+    "streaming_daily_breadth": STREAMING_DAILY_BREADTH,
+    "streaming_feed_quarantine": STREAMING_FEED_QUARANTINE,
+    "streaming_store_upsert": STREAMING_STORE_UPSERT,
+    "streaming_restart": STREAMING_RESTART,
 }
