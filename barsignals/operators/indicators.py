@@ -75,8 +75,13 @@ def rsv_of(close: Column, low_n: Column, high_n: Column) -> Column:
 
 
 def partition_by_code(bars: DataFrame, code_col: str = "code") -> DataFrame:
-    """Hash partition by stock and sort each partition by stock and date."""
-    return bars.repartition(code_col).sortWithinPartitions(code_col, *ORDER_COLUMNS)
+    """Hash partition by stock and sort each partition by stock and date.
+
+    Price columns, where present, break ties between two rows of one date so
+    the order never depends on how rows arrived.
+    """
+    order = [c for c in ORDER_COLUMNS if c in bars.columns]
+    return bars.repartition(code_col).sortWithinPartitions(code_col, *order)
 
 
 def _apply_smoother(df: DataFrame, specs: Sequence[SmoothSpec], code_col: str) -> DataFrame:
