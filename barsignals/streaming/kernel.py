@@ -56,7 +56,7 @@ def advance(
         mark, lows, highs, k, wk, d, wd, last_j = seed_mark, [], [], np.nan, 1.0, np.nan, 1.0, np.nan
     else:
         mark, lows, highs, k, wk, d, wd, last_j = state
-        lows, highs = list(lows or []), list(highs or [])
+        lows, highs = [_nan(v) for v in lows or []], [_nan(v) for v in highs or []]
         k, wk, d, wd, last_j = _nan(k), float(wk), _nan(d), float(wd), _nan(last_j)
 
     rows = rows.sort_values(["fetched_at", "date"], kind="stable").reset_index(drop=True)

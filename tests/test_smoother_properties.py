@@ -66,7 +66,10 @@ def test_gap_example():
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.floats(1, 100, allow_nan=False), min_size=1, max_size=30), st.integers(1, 4))
+@given(
+    st.lists(st.one_of(st.none(), st.floats(1, 100, allow_nan=False)), min_size=1, max_size=30),
+    st.integers(1, 29),
+)
 def test_stream_state_split_anywhere_equals_one_pass(closes, split):
     import datetime as dt
 
@@ -76,8 +79,8 @@ def test_stream_state_split_anywhere_equals_one_pass(closes, split):
         {
             "date": [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(len(closes))],
             "fetched_at": pd.to_datetime(["2024-03-01"] * len(closes)),
-            "high": [c + 1 for c in closes],
-            "low": [c - 1 for c in closes],
+            "high": [None if c is None else c + 1 for c in closes],
+            "low": [None if c is None else c - 1 for c in closes],
             "close": closes,
         }
     )
