@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.functions.columns import code_of_symbol, exchange_of_symbol, finite_or_null
+from barsignals.functions.columns import code_of_symbol, finite_or_null
 from barsignals.schemas import BAR_COLUMNS, HISTORY_COLUMNS, INDICATOR_COLUMNS, PRICE_COLUMNS
 
 FEED_VALUE_COLUMNS = ["open", "high", "low", "close", "volume", "amount", "outstanding_share", "turnover"]
@@ -57,11 +57,6 @@ def feed_bars(feed: DataFrame) -> DataFrame:
     return current_bars(feed).select(*BAR_COLUMNS)
 
 
-def with_exchange(bars: DataFrame) -> DataFrame:
-    """Add the exchange prefix of the symbol."""
-    return bars.withColumn("exchange", exchange_of_symbol("symbol"))
-
-
 def drop_stale_indicators(history: DataFrame) -> DataFrame:
     """Remove stored K, D and J; a frame without them is returned as is."""
     return history.drop(*INDICATOR_COLUMNS)

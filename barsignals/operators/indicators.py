@@ -111,8 +111,9 @@ def with_kdj(
     ``bars`` needs ``code``, ``date``, ``high``, ``low`` and ``close`` with one
     row per (code, date); other columns pass through. ``prev_j`` is the J of
     the stock's preceding bar, ``next_date`` the date of its following bar and
-    ``is_last`` marks its latest bar, all from the same single pass. With ``keep_intermediate`` the rolling ``low_n``,
-    ``high_n`` and ``rsv`` stay as columns too.
+    ``is_last`` marks its latest bar, all from the same single pass. With
+    ``keep_intermediate`` the rolling ``low_n``, ``high_n`` and ``rsv`` stay as
+    columns too.
     """
     _check_params(n, m)
     low_n = rolling_low(n, code_col)

@@ -2,10 +2,10 @@
 
 Each job is one entry point with explicit inputs and output folders. Jobs
 check their preconditions (non-empty listings, a consistent store) before
-writing anything, and cut the lineage of whatever they are about to write
-over with a reliable ``checkpoint()`` into ``spark.checkpoint.dir``. A
-rewrite therefore never reads the folders it is replacing, and a lost
-executor re-reads the checkpoint instead of recomputing from the store.
+writing anything, and first write whatever is about to replace stored data
+to a table in the shared ``spark.checkpoint.dir`` folder. A rewrite
+therefore never reads the folders it is replacing, and a lost executor
+re-reads that table instead of recomputing from the store.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from barsignals import schemas, session
 from barsignals.functions import signals as S
-from barsignals.functions.columns import finite_or_null
 from barsignals.operators import refresh as R
 from barsignals.operators import universe as U
 from barsignals.operators.bars import (
@@ -114,9 +113,8 @@ def refresh_store(
     if as_of is None:
         return history
     parts = R.incremental_parts(U.universe(sh, sz), history, current_bars(feed), as_of, n, m)
-    session.checkpoint_root(spark)
-    rebuilt = parts.rebuilt.checkpoint()
-    write_parquet_store(rebuilt, store_dir)
+    with session.materialized(spark, parts.rebuilt, "refresh-rebuilt") as rebuilt:
+        write_parquet_store(rebuilt, store_dir)
     return read_parquet_store(spark, store_dir)
 
 
@@ -153,9 +151,8 @@ def rebuild_store(
     history = read_parquet_store(spark, store_dir)
     as_of = resolve_as_of(feed, as_of)
     rebuilt = R.rebuild_parts(U.universe(sh, sz), history, current_bars(feed), as_of, n, m)
-    session.checkpoint_root(spark)
-    rebuilt = rebuilt.checkpoint()
-    write_parquet_store(rebuilt, store_dir, replace_all=True)
+    with session.materialized(spark, rebuilt, "rebuild") as staged:
+        write_parquet_store(staged, store_dir, replace_all=True)
     return read_parquet_store(spark, store_dir)
 
 
@@ -230,10 +227,3 @@ def screen_feed(
     screen = spark.read.schema(SCREEN_SCHEMA).parquet(screen_dir)
     write_report(screen, f"{out_dir}/report")
     return screen.select(*schemas.SIGNALS.fieldNames())
-
-
-def clean_history(history: DataFrame) -> DataFrame:
-    """Stored rows with NaN and infinities turned into NULL."""
-    return history.withColumns(
-        {c: finite_or_null(c) for c in schemas.PRICE_COLUMNS + schemas.INDICATOR_COLUMNS}
-    )

@@ -23,7 +23,6 @@ from barsignals.operators.bars import (
     stored_bars,
 )
 from barsignals.plans import jobs
-from barsignals.schemas import BAR_COLUMNS
 from barsignals.sources import tables
 
 
@@ -161,8 +160,3 @@ def market_screen(spark: SparkSession, tables_dir: str, as_of: dt.date | None =
     store_dir = f"{run_dir}/store"
     jobs.import_history(history, store_dir)
     return jobs.market_screen(spark, store_dir, run_dir, sh, sz, feed, as_of)
-
-
-def stored_bar_columns(store: DataFrame) -> DataFrame:
-    """A store's rows without K, D, J."""
-    return store.select(*BAR_COLUMNS)

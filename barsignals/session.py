@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -42,6 +44,30 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"barsignals-{label}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def materialized(spark: SparkSession, df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` written once to a fresh Parquet table in the shared folder, read back.
+
+    This cuts the lineage in a single pass (``DataFrame.checkpoint()`` would
+    run the plan once to count and again to write its files); a lost
+    executor re-reads the written files instead of recomputing the plan. The
+    table is removed when the block ends, since this call made it.
+    """
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        _remove_own_folder(spark, path)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+
+
 def tuned_builder(builder: SparkSession.Builder) -> SparkSession.Builder:
     """Settings the jobs rely on: adaptive execution, skew splitting, UTC."""
     return (

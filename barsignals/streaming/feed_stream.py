@@ -331,9 +331,8 @@ def merge_into_store(spark: SparkSession, store_dir: str) -> Callable[[DataFrame
         changed = new.select("code").distinct()
         old = stored_bars(read_parquet_store(spark, store_dir)).join(changed, "code", "left_semi")
         merged = recompute(old.unionByName(new).dropDuplicates())
-        session.checkpoint_root(spark)
-        merged = merged.checkpoint()
-        write_parquet_store(merged, store_dir)
+        with session.materialized(spark, merged, f"store-merge-{batch_id}") as staged:
+            write_parquet_store(staged, store_dir)
 
     return handle
 
@@ -389,9 +388,8 @@ def stream_into_store(
     Each code's accepted-date mark starts at its last stored date. Restarting
     with the same ``checkpoint_dir`` resumes after the last committed batch.
     """
-    session.checkpoint_root(spark)
     # Frozen before the stream starts: the store's files change as batches merge.
-    marks = store_marks(spark, store_dir).checkpoint()
-    scored = scored_rows(read_feed_stream(spark, source_dir), marks)
-    run_batches(scored, merge_into_store(spark, store_dir), checkpoint_dir)
+    with session.materialized(spark, store_marks(spark, store_dir), "store-marks") as marks:
+        scored = scored_rows(read_feed_stream(spark, source_dir), marks)
+        run_batches(scored, merge_into_store(spark, store_dir), checkpoint_dir)
     return read_parquet_store(spark, store_dir)

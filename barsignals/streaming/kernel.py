@@ -19,7 +19,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-# State layout, in order; see ``state_schema`` in the stream module.
+# State layout, in order: accepted-date mark, last n - 1 lows and highs,
+# K and its weight, D and its weight, last J. Spark's schema for it is
+# ``STATE_SCHEMA`` in the stream module.
 STATE_FIELDS = ["mark", "lows", "highs", "k", "wk", "d", "wd", "last_j"]
 
 
