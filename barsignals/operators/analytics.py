@@ -204,3 +204,38 @@ def replay_signals(
     return expanded.join(days, "run_date", "inner").select(
         "run_date", "code", "date", "j", "signal", "message"
     )
+
+
+def signal_follow_through(bars: DataFrame, horizon: int = 5, n: int = 9, m: int = 3) -> DataFrame:
+    """Close change over the next ``horizon`` bars after every BUY or SELL bar.
+
+    The later close is a ``lead`` over the stock's bars in date order. It is
+    computed in a window partitioned by code, which the K/D/J pass then
+    reuses, so the look-ahead adds no shuffle. ``change`` is NULL when the
+    stock has fewer than ``horizon`` later bars or either close is missing.
+    """
+    from barsignals.operators.indicators import by_date
+    from barsignals.operators.signals import bar_signals
+
+    ahead = bars.withColumn("close_after", F.lead("close", horizon).over(by_date()))
+    signals = bar_signals(ahead, n, m).where(S.is_actionable(F.col("signal")))
+    change = F.try_divide(F.col("close_after"), F.col("close")) - F.lit(1.0)
+    return signals.select("code", "date", "signal", "j", "close", "close_after", change.alias("change"))
+
+
+def store_gaps(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Feed bars missing from the store inside each stored stock's own date span.
+
+    A stored stock's span runs from its first to its last stored date; any
+    current feed bar of that stock dated inside the span but absent from the
+    store is a hole that distorts the rolling range. The spans are one row per
+    stock; the anti join against stored keys shuffles by (code, date).
+    """
+    spans = stored.groupBy("code").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    inside = current.join(spans, "code", "inner").where(
+        (F.col("date") > F.col("first")) & (F.col("date") < F.col("last"))
+    )
+    keys = stored.select("code", "date").distinct()
+    return inside.join(keys, ["code", "date"], "left_anti").select(
+        "code", "date", "close", "fetched_at", "first", "last"
+    ).withColumnRenamed("first", "stored_from").withColumnRenamed("last", "stored_to")

@@ -277,3 +277,15 @@ def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.ingest_feed(
         spark, tables.read_bar_feed(spark, tables_dir), f"{out_dir}/bars", f"{out_dir}/quarantine"
     )
+
+
+def signal_follow_through(spark: SparkSession, tables_dir: str, horizon: int = 5) -> DataFrame:
+    """Close change over the next five bars after every BUY or SELL bar."""
+    return A.signal_follow_through(_bars(spark, tables_dir), horizon)
+
+
+def store_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current feed bars missing from the store within each stored stock's span."""
+    stored = stored_bars(tables.read_stock_history(spark, tables_dir))
+    current = current_bars(tables.read_bar_feed(spark, tables_dir), keep_fetched_at=True)
+    return A.store_gaps(stored, current)

@@ -470,6 +470,23 @@ WHERE code NOT IN (SELECT code FROM gained)"""
 
 STREAMING_RESTART = STREAMING_STORE_UPSERT
 
+SIGNAL_FOLLOW_THROUGH = FEED_SIGNALS + """,
+ahead AS (
+    SELECT code, date, close, lead(close, 5) OVER (PARTITION BY code ORDER BY date) AS close_after
+    FROM current_bars
+)
+SELECT s.code, s.date, s.signal, s.j, a.close, a.close_after,
+       CASE WHEN a.close <> 0 THEN a.close_after / a.close - 1.0 END AS change
+FROM signals s JOIN ahead a ON a.code = s.code AND a.date = s.date
+WHERE s.signal <> 'HOLD'"""
+
+STORE_GAP_AUDIT = "WITH " + CURRENT_BARS + "," + STORED_BARS + """,
+spans AS (SELECT code, min(date) AS stored_from, max(date) AS stored_to FROM stored_bars GROUP BY code)
+SELECT c.code, c.date, c.close, c.fetched_at, s.stored_from, s.stored_to
+FROM current_bars c JOIN spans s ON s.code = c.code
+WHERE c.date > s.stored_from AND c.date < s.stored_to
+  AND NOT EXISTS (SELECT 1 FROM stored_bars b WHERE b.code = c.code AND b.date = c.date)"""
+
 ORACLES: dict[str, str] = {
     "kdj": KDJ,
     "rolling_low": ROLLING_LOW,
@@ -533,4 +550,6 @@ ORACLES: dict[str, str] = {
     "streaming_feed_quarantine": STREAMING_FEED_QUARANTINE,
     "streaming_store_upsert": STREAMING_STORE_UPSERT,
     "streaming_restart": STREAMING_RESTART,
+    "signal_follow_through": SIGNAL_FOLLOW_THROUGH,
+    "store_gap_audit": STORE_GAP_AUDIT,
 }

@@ -1,4 +1,7 @@
-"""Hand-computed indicator and signal cases on small invented bar series."""
+"""Hand-computed indicator and signal cases.
+
+The bar series are made up for the tests; expected values are worked out by hand.
+"""
 
 from __future__ import annotations
 

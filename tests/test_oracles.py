@@ -60,6 +60,8 @@ QUERIES = {
     "initial_history_build": store.initial_history_build,
     "full_history_rebuild": store.full_history_rebuild,
     "market_screen": store.market_screen,
+    "signal_follow_through": market.signal_follow_through,
+    "store_gap_audit": market.store_gap_audit,
 }
 
 # The odd tables hold two differing stored rows for some (code, date); jobs

@@ -44,3 +44,8 @@ def test_rolling_low_reads_only_needed_columns(spark, sf001):
 def test_latest_signal_adds_no_shuffle_after_the_smoother(spark, sf001):
     text = formatted(market.latest_signal(spark, sf001))
     assert exchanges(text) == 2, text
+
+
+def test_follow_through_look_ahead_adds_no_shuffle(spark, sf001):
+    text = formatted(market.signal_follow_through(spark, sf001))
+    assert exchanges(text) == 2, text

@@ -1,4 +1,7 @@
-"""Listing, refresh and storage cases on small invented tables."""
+"""Listing, refresh and storage cases on small tables.
+
+All listings, bars and stored rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -190,3 +193,28 @@ def test_csv_sink_rewrites_only_given_codes(spark, run_dir):
     assert got == sorted([("000001", day(i)) for i in range(1, 5)] + [("000013", day(1)), ("000013", day(2))])
     folders = sorted(f for f in os.listdir(store_dir) if not f.startswith(("_", ".")))
     assert folders == ["code=000001", "code=000013"]
+
+
+def test_store_gap_finds_feed_bar_missing_inside_span(spark):
+    from barsignals.operators.analytics import store_gaps
+    from barsignals.operators.bars import stored_bars
+
+    history = history_frame(spark, "000001", BASIC_CLOSES[:6]).where(F.col("date") != F.lit(day(3)))
+    feed = feed_frame(spark, feed_rows("sz000001", BASIC_CLOSES[:8]))
+    gaps = store_gaps(stored_bars(history), current_bars(feed, keep_fetched_at=True)).collect()
+    assert [(r["code"], r["date"], r["stored_from"], r["stored_to"]) for r in gaps] == [
+        ("000001", day(3), day(1), day(6))
+    ]
+
+
+def test_follow_through_looks_five_bars_ahead(spark):
+    from barsignals.operators.analytics import signal_follow_through
+
+    closes = list(range(10, 20)) + [21, 22, 23, 24, 25]
+    rows = [("000001", day(i), float(c), float(c), c - 1.0, float(c), 1.0, 1.0, 0.01) for i, c in enumerate(closes, 1)]
+    bars = spark.createDataFrame(rows, schemas.BARS)
+    out = {r["date"]: r for r in signal_follow_through(bars).collect()}
+    assert out[day(10)]["signal"] == "SELL"
+    assert out[day(10)]["close_after"] == 25.0
+    assert abs(out[day(10)]["change"] - (25.0 / 19.0 - 1.0)) < 1e-12
+    assert out[day(15)]["close_after"] is None and out[day(15)]["change"] is None
