@@ -58,10 +58,11 @@ def materialized(spark: SparkSession, df: DataFrame, label: str) -> Iterator[Dat
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        _remove_own_folder(spark, path)
+        remove_own_folder(spark, path)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()

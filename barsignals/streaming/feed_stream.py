@@ -226,8 +226,10 @@ def update_breadth(spark: SparkSession, breadth_dir: str) -> Callable[[DataFrame
     Each batch writes a complete new version of the table, named by its batch
     id, from the newest version older than itself plus its own counts; a
     replayed batch rewrites the same version with the same content. The table
-    has one row per trading day, so a version stays small.
+    has one row per trading day, so a version stays small. Versions this
+    handler wrote that are older than the one a replay would need are removed.
     """
+    written: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         signals = with_stream_signals(batch)
@@ -244,6 +246,12 @@ def update_breadth(spark: SparkSession, breadth_dir: str) -> Callable[[DataFrame
                 .agg(*[F.sum(c).alias(c) for c in ("bars", "buy", "sell")])
             )
         counts.coalesce(1).write.mode("overwrite").parquet(f"{breadth_dir}/version={batch_id}")
+        if batch_id not in written:
+            written.append(batch_id)
+        # A replay of this batch reads the newest version below it; older ones are spare.
+        for old in [v for v in written if v < batch_id][:-1]:
+            session.remove_own_folder(spark, f"{breadth_dir}/version={old}")
+            written.remove(old)
 
     return handle
 
