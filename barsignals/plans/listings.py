@@ -72,7 +72,9 @@ def listed_without_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed stocks for which neither the store nor the feed holds a bar."""
     uni = U.universe(*_listings(spark, tables_dir))
     stored = last_stored_dates(tables.read_stock_history(spark, tables_dir)).select("code")
-    fed = tables.read_bar_feed(spark, tables_dir).select("symbol")
+    # Distinct symbols first: the partial aggregate collapses a hot symbol's
+    # many feed rows before anything is shuffled.
+    fed = tables.read_bar_feed(spark, tables_dir).select("symbol").distinct()
     return (
         uni.join(stored, "code", "left_anti")
         .join(fed, "symbol", "left_anti")

@@ -360,10 +360,13 @@ CSV_HISTORY_SCAN = f"SELECT {_HIST_COLS} FROM stock_history"
 STORE_LAYOUT_MIGRATION = CSV_HISTORY_SCAN
 
 CSV_HISTORY_SINK = f"""
-SELECT {_HIST_COLS} FROM stock_history WHERE NOT ends_with(code, '3')
+WITH rewritten AS (
+    SELECT {_BAR_COLS}, NULL::DOUBLE AS k, NULL::DOUBLE AS d, NULL::DOUBLE AS j
+    FROM stock_history WHERE ends_with(code, '3') AND date < DATE '2024-07-01'
+)
+SELECT {_HIST_COLS} FROM stock_history WHERE code NOT IN (SELECT code FROM rewritten)
 UNION ALL
-SELECT {_BAR_COLS}, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE
-FROM stock_history WHERE ends_with(code, '3') AND date < DATE '2024-07-01'"""
+SELECT * FROM rewritten"""
 
 BAR_PROJECTION = f"""
 SELECT symbol, date, {", ".join(_finite(c) for c in _PRICES)} FROM bar_feed"""
