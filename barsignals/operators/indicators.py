@@ -32,8 +32,9 @@ DEFAULT_N = 9
 DEFAULT_M = 3
 
 # Tie-breakers after date keep the row order deterministic when a stock
-# holds two differing rows for one date.
-ORDER_COLUMNS = ["date", "high", "low", "close"]
+# holds two differing rows for one date: every bar column takes part, so only
+# fully identical rows tie.
+ORDER_COLUMNS = ["date", "high", "low", "close", "open", "volume", "amount", "turnover"]
 
 
 def _check_params(n: int, m: int) -> None:

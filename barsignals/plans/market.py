@@ -79,7 +79,7 @@ def recursive_ewm(spark: SparkSession, tables_dir: str, m: int = I.DEFAULT_M) ->
     """
     bars = stored_bars(tables.read_stock_history(spark, tables_dir))
     gapped = F.when(~(F.dayofmonth("date") % 7).isin(0, 1), F.col("close"))
-    series = bars.select("code", "date", "high", "low", "close", gapped.alias("x"))
+    series = bars.select(*BAR_COLUMNS, gapped.alias("x"))
     return I.smooth_series(series, "x", m, "y").select("code", "date", "y")
 
 

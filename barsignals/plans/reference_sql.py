@@ -15,6 +15,12 @@ _BAR_COLS = "code, date, " + ", ".join(_PRICES)
 _HIST_COLS = _BAR_COLS + ", k, d, j"
 
 
+# Order of a stock's bars: by date, then every bar column, NULL first.
+_BAR_ORDER = "date, " + ", ".join(
+    f"{c} NULLS FIRST" for c in ["high", "low", "close", "open", "volume", "amount", "turnover"]
+)
+
+
 def _non_finite(col: str) -> str:
     # Tested on the text form: DuckDB may fold isnan() to false on Parquet
     # columns whose statistics do not record NaN.
@@ -70,11 +76,11 @@ def kdj_ctes(source: str, n: int = 9, m: int = 3, prefix: str = "") -> str:
     return f"""
 {p}ranked AS (
     SELECT code, date, high, low, close,
-           row_number() OVER (PARTITION BY code ORDER BY date, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST) AS i,
+           row_number() OVER (PARTITION BY code ORDER BY {_BAR_ORDER}) AS i,
            CASE WHEN count(low) OVER w = {n} THEN min(low) OVER w END AS low_n,
            CASE WHEN count(high) OVER w = {n} THEN max(high) OVER w END AS high_n
     FROM {source}
-    WINDOW w AS (PARTITION BY code ORDER BY date, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)
+    WINDOW w AS (PARTITION BY code ORDER BY {_BAR_ORDER} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)
 ),
 {p}rsv AS (
     SELECT *, CASE WHEN high_n - low_n <> 0 THEN (close - low_n) / (high_n - low_n) * 100.0 END AS rsv
@@ -207,9 +213,9 @@ SELECT a.run_date, s.code, s.date, s.j, s.signal, s.message
 FROM as_of_bars a JOIN signals s ON s.code = a.code AND s.date = a.last_date
 WHERE s.signal <> 'HOLD'"""
 
-RECURSIVE_EWM = "WITH RECURSIVE " + STORED_BARS + """,
+RECURSIVE_EWM = "WITH RECURSIVE " + STORED_BARS + f""",
 series AS (
-    SELECT code, date, row_number() OVER (PARTITION BY code ORDER BY date, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST) AS i,
+    SELECT code, date, row_number() OVER (PARTITION BY code ORDER BY {_BAR_ORDER}) AS i,
            CASE WHEN dayofmonth(date) % 7 IN (0, 1) THEN NULL ELSE close END AS x
     FROM stored_bars
 ),
@@ -465,8 +471,13 @@ upsert_bars AS (
     SELECT * FROM stored_bars WHERE code IN (SELECT code FROM gained)
     UNION
     SELECT {_BAR_COLS} FROM accepted
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY code ORDER BY {_BAR_ORDER}) AS i
+    FROM upsert_bars
 ),""" + kdj_ctes("upsert_bars") + f"""
-SELECT b.*, k.k, k.d, k.j FROM upsert_bars b JOIN kdj k ON k.code = b.code AND k.date = b.date
+SELECT {", ".join("b." + c for c in _BAR_COLS.split(", "))}, k.k, k.d, k.j
+FROM numbered b JOIN kdj k ON k.code = b.code AND k.i = b.i
 UNION ALL
 SELECT {_HIST_COLS} FROM (SELECT DISTINCT * FROM stock_history)
 WHERE code NOT IN (SELECT code FROM gained)"""
