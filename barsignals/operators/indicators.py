@@ -42,29 +42,40 @@ def _check_params(n: int, m: int) -> None:
         raise ValueError(f"KDJ parameters must be at least 1, got n={n}, m={m}")
 
 
-def by_date(code_col: str = "code") -> Window:
+def order_for(df: DataFrame) -> list[str]:
+    """The ordering columns ``df`` carries: date, then whichever bar columns exist."""
+    return [c for c in ORDER_COLUMNS if c in df.columns]
+
+
+def by_date(code_col: str = "code", order: Sequence[str] = ORDER_COLUMNS) -> Window:
     """Rows of one stock in date order."""
-    return Window.partitionBy(code_col).orderBy(*ORDER_COLUMNS)
+    return Window.partitionBy(code_col).orderBy(*order)
 
 
-def rolling_extreme(value: str, n: int, fn, code_col: str = "code") -> Column:
+def rolling_extreme(
+    value: str, n: int, fn, code_col: str = "code", order: Sequence[str] = ORDER_COLUMNS
+) -> Column:
     """min/max of ``value`` over a row and its n-1 predecessors by position.
 
     NULL unless all n rows exist and hold a value: Spark's min and max skip
     NULLs and accept short frames, so the non-null count must equal n.
     """
-    frame = by_date(code_col).rowsBetween(1 - n, 0)
+    frame = by_date(code_col, order).rowsBetween(1 - n, 0)
     return F.when(F.count(value).over(frame) == n, fn(value).over(frame))
 
 
-def rolling_low(n: int = DEFAULT_N, code_col: str = "code") -> Column:
+def rolling_low(
+    n: int = DEFAULT_N, code_col: str = "code", order: Sequence[str] = ORDER_COLUMNS
+) -> Column:
     """Lowest low over the last ``n`` bars, NULL unless all are present."""
-    return rolling_extreme("low", n, F.min, code_col)
+    return rolling_extreme("low", n, F.min, code_col, order)
 
 
-def rolling_high(n: int = DEFAULT_N, code_col: str = "code") -> Column:
+def rolling_high(
+    n: int = DEFAULT_N, code_col: str = "code", order: Sequence[str] = ORDER_COLUMNS
+) -> Column:
     """Highest high over the last ``n`` bars, NULL unless all are present."""
-    return rolling_extreme("high", n, F.max, code_col)
+    return rolling_extreme("high", n, F.max, code_col, order)
 
 
 def rsv_of(close: Column, low_n: Column, high_n: Column) -> Column:
@@ -81,7 +92,7 @@ def partition_by_code(bars: DataFrame, code_col: str = "code") -> DataFrame:
     Price columns, where present, break ties between two rows of one date so
     the order never depends on how rows arrived.
     """
-    order = [c for c in ORDER_COLUMNS if c in bars.columns]
+    order = order_for(bars)
     return bars.repartition(code_col).sortWithinPartitions(code_col, *order)
 
 
@@ -117,13 +128,14 @@ def with_kdj(
     columns too.
     """
     _check_params(n, m)
-    low_n = rolling_low(n, code_col)
-    high_n = rolling_high(n, code_col)
+    order = order_for(bars)
+    low_n = rolling_low(n, code_col, order)
+    high_n = rolling_high(n, code_col, order)
     staged = partition_by_code(bars, code_col).select(
         "*",
         low_n.alias("low_n"),
         high_n.alias("high_n"),
-        F.lead("date").over(by_date(code_col)).alias("next_date"),
+        F.lead("date").over(by_date(code_col, order)).alias("next_date"),
     )
     staged = staged.withColumn("is_last", F.col("next_date").isNull()).withColumn(
         "rsv", rsv_of(F.col("close"), F.col("low_n"), F.col("high_n"))
@@ -147,10 +159,13 @@ def with_kdj_sweep(
     for n, m in settings:
         _check_params(n, m)
     windows = sorted({n for n, _ in settings})
-    cols = ["*", F.lead("date").over(by_date(code_col)).isNull().alias("is_last")]
+    order = order_for(bars)
+    cols = ["*", F.lead("date").over(by_date(code_col, order)).isNull().alias("is_last")]
     for n in windows:
         cols.append(
-            rsv_of(F.col("close"), rolling_low(n, code_col), rolling_high(n, code_col)).alias(
+            rsv_of(
+                F.col("close"), rolling_low(n, code_col, order), rolling_high(n, code_col, order)
+            ).alias(
                 f"rsv_{n}"
             )
         )

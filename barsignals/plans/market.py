@@ -37,7 +37,12 @@ RECENT_BARS = 250
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_bars(tables.read_bar_feed(spark, tables_dir))
+    """Current feed bars with the columns the indicator needs.
+
+    Current bars are unique per (code, date), so ordering by date alone is
+    total and the remaining price columns are never read.
+    """
+    return feed_bars(tables.read_bar_feed(spark, tables_dir)).select("code", "date", "high", "low", "close")
 
 
 def kdj(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,19 +53,20 @@ def kdj(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_low(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest low of each bar and its eight predecessors, NULL unless all nine exist."""
     bars = _bars(spark, tables_dir)
-    return bars.select("code", "date", I.rolling_low().alias("low_n"))
+    return bars.select("code", "date", I.rolling_low(order=I.order_for(bars)).alias("low_n"))
 
 
 def rolling_high(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest high of each bar and its eight predecessors, NULL unless all nine exist."""
     bars = _bars(spark, tables_dir)
-    return bars.select("code", "date", I.rolling_high().alias("high_n"))
+    return bars.select("code", "date", I.rolling_high(order=I.order_for(bars)).alias("high_n"))
 
 
 def rsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw stochastic value of every bar over the nine-bar range."""
     bars = _bars(spark, tables_dir)
-    value = I.rsv_of(F.col("close"), I.rolling_low(), I.rolling_high())
+    order = I.order_for(bars)
+    value = I.rsv_of(F.col("close"), I.rolling_low(order=order), I.rolling_high(order=order))
     return bars.select("code", "date", value.alias("rsv"))
 
 
