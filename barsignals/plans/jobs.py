@@ -219,7 +219,10 @@ def screen_feed(
     under ``out_dir/report``; returns the signal table.
     """
     as_of = resolve_as_of(feed, as_of)
-    bars = current_bars(feed).where(F.col("date") <= F.lit(as_of)).select(*schemas.BAR_COLUMNS)
+    # Current bars are unique per (code, date): the indicator needs no other column.
+    bars = current_bars(feed).where(F.col("date") <= F.lit(as_of)).select(
+        "code", "date", "high", "low", "close"
+    )
     screen_dir = f"{out_dir}/screen"
     with_report_line(actionable(latest_signals(bars, n, m))).write.mode("overwrite").parquet(
         screen_dir
