@@ -34,7 +34,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from barsignals import schemas, session
 from barsignals.functions import signals as S
 from barsignals.functions.columns import code_of_symbol
-from barsignals.operators.bars import clean_prices, stored_bars
+from barsignals.operators.bars import clean_prices
 from barsignals.operators.indicators import DEFAULT_M, DEFAULT_N
 from barsignals.operators.refresh import last_stored_dates, recompute
 from barsignals.sources.store import read_parquet_store, write_parquet_store
@@ -337,7 +337,10 @@ def merge_into_store(spark: SparkSession, store_dir: str) -> Callable[[DataFrame
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("accepted")).select(*schemas.BAR_COLUMNS)
         changed = new.select("code").distinct()
-        old = stored_bars(read_parquet_store(spark, store_dir)).join(changed, "code", "left_semi")
+        old = read_parquet_store(spark, store_dir).select(*schemas.BAR_COLUMNS)
+        old = old.join(changed, "code", "left_semi")
+        # One distinct over stored and new bars together drops stale K, D, J
+        # duplicates and any bar a replayed batch already merged.
         merged = recompute(old.unionByName(new).dropDuplicates())
         with session.materialized(spark, merged, f"store-merge-{batch_id}") as staged:
             write_parquet_store(staged, store_dir)
