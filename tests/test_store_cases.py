@@ -218,3 +218,27 @@ def test_follow_through_looks_five_bars_ahead(spark):
     assert out[day(10)]["close_after"] == 25.0
     assert abs(out[day(10)]["change"] - (25.0 / 19.0 - 1.0)) < 1e-12
     assert out[day(15)]["close_after"] is None and out[day(15)]["change"] is None
+
+
+def test_feed_ingest_quarantines_malformed_rows(spark, run_dir):
+    good = feed_rows("sh600000", [10, 11])
+    stamp = dt.datetime(2024, 2, 1, 16, 0)
+    # Deliberately malformed symbols and a missing date, made up for this test.
+    bad = [
+        ("SH600000", day(1), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.01, stamp),
+        ("sh60000", day(1), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.01, stamp),
+        ("sh600000 ", day(1), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.01, stamp),
+        ("sh600000\n", day(1), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.01, stamp),
+        ("bj600000", day(1), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.01, stamp),
+        ("sh600000", None, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.01, stamp),
+    ]
+    feed = feed_frame(spark, good + good + bad)
+    bars_dir = os.path.join(run_dir, "bars")
+    quarantine_dir = os.path.join(run_dir, "quarantine")
+    bars = jobs.ingest_feed(spark, feed, bars_dir, quarantine_dir).collect()
+    assert sorted((r["code"], r["exchange"], r["date"]) for r in bars) == [
+        ("600000", "sh", day(1)),
+        ("600000", "sh", day(2)),
+    ]
+    held = spark.read.parquet(quarantine_dir).collect()
+    assert sorted(repr(r["symbol"]) for r in held) == sorted(repr(r[0]) for r in bad)
