@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from barsignals.functions import signals as S
 from barsignals.functions.columns import exchange_of_symbol
 from barsignals.operators.bars import FEED_VALUE_COLUMNS
+from barsignals.operators.indicators import by_date, order_for
+from barsignals.operators.signals import bar_signals as signals_per_bar
 from barsignals.schemas import BAR_COLUMNS, PRICE_COLUMNS, SIGNALS
 
 REPLAY_SCHEMA = T.StructType([T.StructField("run_date", T.DateType())] + SIGNALS.fields)
@@ -214,11 +216,8 @@ def signal_follow_through(bars: DataFrame, horizon: int = 5, n: int = 9, m: int
     reuses, so the look-ahead adds no shuffle. ``change`` is NULL when the
     stock has fewer than ``horizon`` later bars or either close is missing.
     """
-    from barsignals.operators.indicators import by_date, order_for
-    from barsignals.operators.signals import bar_signals
-
     ahead = bars.withColumn("close_after", F.lead("close", horizon).over(by_date(order=order_for(bars))))
-    signals = bar_signals(ahead, n, m).where(S.is_actionable(F.col("signal")))
+    signals = signals_per_bar(ahead, n, m).where(S.is_actionable(F.col("signal")))
     change = F.try_divide(F.col("close_after"), F.col("close")) - F.lit(1.0)
     return signals.select("code", "date", "signal", "j", "close", "close_after", change.alias("change"))
 
