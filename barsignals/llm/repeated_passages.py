@@ -172,10 +172,10 @@ def _estimated_repeats(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 
 def _candidates(window: int, sketch: Broadcast):
-    """Windows that the sketch counts twice, as 128-bit hashes with their places.
+    """Windows that the sketch counts twice, as 96-bit hashes with their places.
 
-    Windows that repeat within a batch are known repeats: their places come
-    with the count 2, and one row without a place tells the other batches.
+    Windows that repeat within a batch are known repeats. One row with the
+    start -1 tells the other batches of each.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,30 +205,43 @@ def _places(
     known = (times > 1)[code]
     text = np.searchsorted(words.first, starts, side="right") - 1
     telling = lead[times > 1]
-    # A known repeat needs no partner: a hash of its own place keeps it off the hot key.
-    place = mix(starts.astype(np.uint64) + one)
+    # A known repeat needs no partner: each gets a hash of its own place, twice, off the hot key.
+    own = np.flatnonzero(known & _ends_or_steps(starts, known, window))
+    place = mix(starts[own].astype(np.uint64) + one[own])
+    open_ = ~known
+    begin = starts - words.first[text]
+    told = np.full(len(own) + len(telling), -1)
     columns = {
-        "hash_a": np.concatenate([np.where(known, place, one), one[telling]]).view(np.int64),
-        "hash_b": np.concatenate([two, two[telling]]).view(np.int64),
-        "times": np.concatenate([np.where(known, 2, 1), np.full(len(telling), 2)]).astype(np.int32),
-        "doc_id": np.concatenate([ids[text], ids[text[telling]]]),
-        "start": np.concatenate(
-            [starts - words.first[text], np.full(len(telling), -1)]
-        ).astype(np.int32),
+        "hash_a": np.concatenate([one[open_], place, place, one[telling]]).view(np.int64),
+        "hash_b": np.concatenate([two[open_], two[own], two[own], two[telling]])
+        .astype(np.uint32)
+        .view(np.int32),
+        "doc_id": ids[np.concatenate([text[open_], text[own], text[own], text[telling]])],
+        "start": np.concatenate([begin[open_], begin[own], told]).astype(np.int32),
     }
     return pa.RecordBatch.from_pydict({name: pa.array(x) for name, x in columns.items()})
 
 
+def _ends_or_steps(starts: np.ndarray, known: np.ndarray, window: int) -> np.ndarray:
+    """Of each run of known windows, every ``window``-th and the last: they cover the same words."""
+    follows = np.zeros(len(starts), bool)
+    follows[1:] = known[:-1] & known[1:] & (starts[1:] == starts[:-1] + 1)
+    index = np.arange(len(starts))
+    run_start = np.maximum.accumulate(np.where(follows, 0, index))
+    last = np.append(~follows[1:], True)
+    return ((index - run_start) % window == 0) | last
+
+
 def repeated_windows(docs: DataFrame, window: int, sketch: Broadcast) -> DataFrame:
     """(doc_id, starts): where windows begin whose words also begin elsewhere."""
     places = docs.select("doc_id", "text").mapInArrow(
         _candidates(window, sketch),
-        "hash_a long, hash_b long, times int, doc_id long, start int",
+        "hash_a long, hash_b int, doc_id long, start int",
     )
     same = Window.partitionBy("hash_a", "hash_b")
     return (
-        places.withColumn("times", F.sum("times").over(same))
-        .where("times > 1 and start >= 0")
+        places.withColumn("places", F.count("*").over(same))
+        .where("start >= 0 and places > 1")
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"))
     )
@@ -279,14 +292,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -
     """
     with WorkTables(spark, "repeats") as work:
         sketch = repeated_cells(docs, window, sketch_cells(docs))
-        repeats = work.save(repeated_windows(docs, window, sketch), "windows")
-        kept = work.keep(
-            docs.select("doc_id", "text")
-            .join(repeats, "doc_id", "left")
-            .mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, text string")
-        )
+        repeats = work.keep(repeated_windows(docs, window, sketch))
         sketch.destroy()
-        return kept
+    return (
+        docs.select("doc_id", "text")
+        .join(repeats, "doc_id", "left")
+        .mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, text string")
+    )
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
