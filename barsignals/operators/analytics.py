@@ -158,7 +158,7 @@ def market_j_quantiles(bar_kdj: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def monthly_active_stocks(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def monthly_active_stocks(feed: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct symbols with a feed row per calendar month.
 
     A HyperLogLog++ sketch per month; partial sketches merge after the

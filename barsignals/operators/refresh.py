@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.functions.dates import start_date, start_text
-from barsignals.operators.bars import distinct_history, stored_bars
+from barsignals.operators.bars import distinct_history, feed_bars, stored_bars
 from barsignals.operators.indicators import DEFAULT_M, DEFAULT_N, with_kdj
 from barsignals.schemas import BAR_COLUMNS, HISTORY_COLUMNS, INDICATOR_COLUMNS
 
@@ -56,20 +56,17 @@ def latest_feed_date(current: DataFrame) -> dt.date | None:
     return current.agg(F.max("date")).first()[0]
 
 
-def delta_bars(plan: DataFrame, current: DataFrame, as_of: dt.date) -> DataFrame:
+def delta_bars(plan: DataFrame, feed: DataFrame, as_of: dt.date) -> DataFrame:
     """Current feed bars of planned symbols from their start date through ``as_of``.
 
-    ``current`` holds one row per (symbol, date). The literal upper bound is
-    applied before the join so it can reach the feed scan. A start date after
-    ``as_of`` is an empty range.
+    Landed feed rows meet the plan before their latest versions are picked, so
+    only new bars reach that aggregate. The literal upper bound can reach the
+    feed scan. A start date after ``as_of`` is an empty range.
     """
-    feed = current.where(F.col("date") <= F.lit(as_of)).drop("code")
-    joined = feed.join(
-        plan.select(F.col("code"), F.col("symbol").alias("plan_symbol"), "start_date"),
-        (feed["symbol"] == F.col("plan_symbol")) & (feed["date"] >= F.col("start_date")),
-        "inner",
-    )
-    return joined.select(*BAR_COLUMNS)
+    starts = plan.select(F.col("symbol").alias("plan_symbol"), "start_date")
+    wanted = (F.col("symbol") == F.col("plan_symbol")) & (F.col("date") >= F.col("start_date"))
+    landed = feed.where(F.col("date") <= F.lit(as_of))
+    return feed_bars(landed.join(starts, wanted, "left_semi"))
 
 
 def append_bars(stored: DataFrame, new_bars: DataFrame) -> DataFrame:
@@ -121,16 +118,9 @@ class RefreshParts:
 
 
 def incremental_parts(
-    universe: DataFrame,
-    history: DataFrame,
-    current: DataFrame,
-    as_of: dt.date,
-    n: int = DEFAULT_N,
-    m: int = DEFAULT_M,
+    history: DataFrame, new: DataFrame, n: int = DEFAULT_N, m: int = DEFAULT_M
 ) -> RefreshParts:
-    """Plan, fetch, append and recompute for the stocks that gained bars."""
-    plan = refresh_plan(universe, history)
-    new = delta_bars(plan, current, as_of)
+    """Append ``new`` bars and recompute the stocks that gain any."""
     changed = new.select("code").distinct()
     stored = stored_bars(history)
     rebuilt = recompute(stored.join(changed, "code", "left_semi").unionByName(new), n, m)

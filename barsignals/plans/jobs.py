@@ -22,7 +22,6 @@ from barsignals.operators import refresh as R
 from barsignals.operators import universe as U
 from barsignals.operators.bars import (
     current_bars,
-    distinct_history,
     require_unique_bars,
     stored_bars,
 )
@@ -83,9 +82,14 @@ def ingest_feed(
 def import_history(history: DataFrame, store_dir: str) -> None:
     """Load a flat history table into a per-code store, replacing it whole.
 
-    The store holds each row once: identical rows of the table collapse.
+    The store holds each bar once. Of rows that differ only in their stale K,
+    D, J, the greatest (k, d, j) stays.
     """
-    write_parquet_store(distinct_history(history), store_dir, replace_all=True)
+    stale = F.max(F.struct(*schemas.INDICATOR_COLUMNS)).alias("stale")
+    rows = history.groupBy(*schemas.BAR_COLUMNS).agg(stale)
+    write_parquet_store(
+        rows.select(*schemas.BAR_COLUMNS, "stale.*"), store_dir, replace_all=True
+    )
 
 
 def refresh_store(
@@ -112,9 +116,11 @@ def refresh_store(
     as_of = resolve_as_of(feed, as_of)
     if as_of is None:
         return history
-    parts = R.incremental_parts(U.universe(sh, sz), history, current_bars(feed), as_of, n, m)
-    with session.materialized(spark, parts.rebuilt, "refresh-rebuilt") as rebuilt:
-        write_parquet_store(rebuilt, store_dir)
+    delta = R.delta_bars(R.refresh_plan(U.universe(sh, sz), history), feed, as_of)
+    with session.materialized(spark, delta, "refresh-new") as new:
+        parts = R.incremental_parts(history, new, n, m)
+        with session.materialized(spark, parts.rebuilt, "refresh-rebuilt") as rebuilt:
+            write_parquet_store(rebuilt, store_dir)
     return read_parquet_store(spark, store_dir)
 
 
@@ -177,8 +183,7 @@ def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
 
 def screen_store(store: DataFrame, n: int = DEFAULT_N, m: int = DEFAULT_M) -> DataFrame:
     """Actionable latest signals over stored bars, K, D, J recomputed."""
-    bars = store.select(*schemas.BAR_COLUMNS)
-    return with_report_line(actionable(latest_signals(bars, n, m)))
+    return with_report_line(actionable(latest_signals(stored_bars(store), n, m)))
 
 
 def market_screen(

@@ -32,8 +32,9 @@ from barsignals.sources import tables
 # (n, m) settings compared by the parameter sweep.
 SWEEP_SETTINGS = [(9, 3), (5, 3), (14, 3), (9, 2), (9, 5)]
 
-# Bars per stock kept by the recent-window approximation of the latest KDJ.
-RECENT_BARS = 250
+# Valid RSVs per stock that the recent-window approximation of the latest KDJ smooths.
+# What lies before 64 of them weighs less than 64 * (2/3)**64, about 4e-10, in K and D.
+RECENT_VALUES = 64
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +143,7 @@ def daily_signal_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _latest_with_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = current_bars(tables.read_bar_feed(spark, tables_dir))
+    bars = bars.select("code", "symbol", "date", "high", "low", "close")
     return bar_signals(bars).where(F.col("is_last"))
 
 
@@ -183,22 +185,30 @@ def kdj_param_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_kdj_recent_window(
-    spark: SparkSession, tables_dir: str, recent: int = RECENT_BARS
+    spark: SparkSession, tables_dir: str, recent: int = RECENT_VALUES
 ) -> DataFrame:
-    """Latest K, D, J and signal per stock from its most recent bars only.
+    """Latest K, D, J and signal per stock from its most recent bars only."""
+    latest = with_signals(I.with_kdj(recent_bars(_bars(spark, tables_dir), recent)))
+    return latest.where(F.col("is_last")).select("code", "date", "k", "d", "j", "signal")
 
-    The smoother forgets geometrically (a factor 1 - 1/m per bar), so the
-    last ``recent`` bars pin the latest values far below display precision.
-    The per-stock top-``recent`` filter is applied before the shuffle, so
-    only those bars are moved and smoothed.
+
+def recent_bars(bars: DataFrame, values: int) -> DataFrame:
+    """Each stock's latest bars that hold its last ``values`` valid RSVs, with their range.
+
+    The smoother forgets geometrically per valid input, so these bars pin the
+    latest K, D, J. Flat stretches give no RSV; a stock with long ones keeps
+    more bars, and one with too few values keeps them all.
     """
-    bars = _bars(spark, tables_dir)
-    recent_first = Window.partitionBy("code").orderBy(F.col("date").desc())
-    kept = bars.withColumn("pos", F.row_number().over(recent_first)).where(
-        F.col("pos") <= recent
-    ).drop("pos")
-    latest = with_signals(I.with_kdj(kept)).where(F.col("is_last"))
-    return latest.select("code", "date", "k", "d", "j", "signal")
+    order = I.order_for(bars)
+    rsv = I.rsv_of(F.col("close"), I.rolling_low(order=order), I.rolling_high(order=order))
+    newest_first = Window.partitionBy("code").orderBy(F.col("date").desc())
+    return (
+        bars.withColumn("rsv", rsv)
+        .withColumn("valid", F.count("rsv").over(newest_first))
+        .withColumn("later", F.lag("valid", I.DEFAULT_N, 0).over(newest_first))
+        .where(F.col("later") < values)
+        .select(bars.columns)
+    )
 
 
 def daily_report_replay(
@@ -209,7 +219,7 @@ def daily_report_replay(
 ) -> DataFrame:
     """What the daily screen would have listed on each trading day in a range."""
     bars = _bars(spark, tables_dir)
-    days = bars.select("date").distinct()
+    days = tables.read_bar_feed(spark, tables_dir).select("date").distinct()
     return A.replay_signals(bar_signals(bars), days, first, last)
 
 

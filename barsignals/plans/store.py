@@ -17,7 +17,6 @@ from barsignals import session
 from barsignals.operators import refresh as R
 from barsignals.operators import universe as U
 from barsignals.operators.bars import (
-    current_bars,
     distinct_history,
     drop_stale_indicators as drop_indicators,
     stored_bars,
@@ -56,7 +55,7 @@ def delta_bars(spark: SparkSession, tables_dir: str, as_of: dt.date | None = Non
     sh, sz, feed, history = _inputs(spark, tables_dir)
     as_of = jobs.resolve_as_of(feed, as_of)
     plan = R.refresh_plan(U.universe(sh, sz), history)
-    return R.delta_bars(plan, current_bars(feed), as_of)
+    return R.delta_bars(plan, feed, as_of)
 
 
 def append_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def append_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     sh, sz, feed, history = _inputs(spark, tables_dir)
     as_of = jobs.resolve_as_of(feed, None)
     plan = R.refresh_plan(U.universe(sh, sz), history)
-    return R.append_bars(distinct_history(history), R.delta_bars(plan, current_bars(feed), as_of))
+    return R.append_bars(distinct_history(history), R.delta_bars(plan, feed, as_of))
 
 
 def refresh_changed_codes(
@@ -74,7 +73,7 @@ def refresh_changed_codes(
     sh, sz, feed, history = _inputs(spark, tables_dir)
     as_of = jobs.resolve_as_of(feed, as_of)
     plan = R.refresh_plan(U.universe(sh, sz), history)
-    return R.changed_code_summary(plan, R.delta_bars(plan, current_bars(feed), as_of))
+    return R.changed_code_summary(plan, R.delta_bars(plan, feed, as_of))
 
 
 def drop_stale_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ def attach_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored stock's own last stored row."""
-    history = distinct_history(tables.read_stock_history(spark, tables_dir))
+    history = tables.read_stock_history(spark, tables_dir)
     last = history.groupBy("code").agg(
         F.max_by(F.struct(*[c for c in history.columns if c != "code"]), "date").alias("row")
     )

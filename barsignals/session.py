@@ -51,14 +51,18 @@ def materialized(spark: SparkSession, df: DataFrame, label: str) -> Iterator[Dat
     This cuts the lineage in a single pass (``DataFrame.checkpoint()`` would
     run the plan once to count and again to write its files); a lost
     executor re-reads the written files instead of recomputing the plan. The
-    table is removed when the block ends, since this call made it.
+    table is removed when the block succeeds, since this call made it. After an
+    error it stays, as it may hold the only copy of rows that a failed write
+    had already replaced; a note on the error names its path.
     """
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     try:
         yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        remove_own_folder(spark, path)
+    except Exception as error:
+        error.add_note(f"the staged rows are kept in {path}")
+        raise
+    remove_own_folder(spark, path)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

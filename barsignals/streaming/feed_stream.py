@@ -283,6 +283,11 @@ def quarantine_rejects(spark: SparkSession, accepted_dir: str, quarantine_dir: s
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Written once: each use of the batch itself would run the state step again.
+        with session.materialized(spark, batch, f"feed-batch-{batch_id}") as rows:
+            divert(rows, batch_id)
+
+    def divert(batch: DataFrame, batch_id: int) -> None:
         kept = batch.where(F.col("accepted")).select("symbol", "date", *FEED_VALUES)
         kept.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
@@ -335,7 +340,12 @@ def merge_into_store(spark: SparkSession, store_dir: str) -> Callable[[DataFrame
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("accepted")).select(*schemas.BAR_COLUMNS)
+        accepted = batch.where(F.col("accepted")).select(*schemas.BAR_COLUMNS)
+        # Written once: each use of the batch itself would run the state step again.
+        with session.materialized(spark, accepted, f"store-batch-{batch_id}") as new:
+            merge(new, batch_id)
+
+    def merge(new: DataFrame, batch_id: int) -> None:
         changed = new.select("code").distinct()
         old = read_parquet_store(spark, store_dir).select(*schemas.BAR_COLUMNS)
         old = old.join(changed, "code", "left_semi")

@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from barsignals import schemas
+from barsignals import schemas, session
 from barsignals.operators import refresh as R
 from barsignals.operators import universe as U
 from barsignals.operators.bars import current_bars
@@ -242,3 +242,22 @@ def test_feed_ingest_quarantines_malformed_rows(spark, run_dir):
     ]
     held = spark.read.parquet(quarantine_dir).collect()
     assert sorted(repr(r["symbol"]) for r in held) == sorted(repr(r[0]) for r in bad)
+
+
+def test_stored_bars_that_differ_only_in_stale_indicators_count_once(spark, tmp_path):
+    history = history_frame(spark, "000001", BASIC_CLOSES)
+    again = history.withColumns({name: F.lit(50.0) for name in ("k", "d", "j")})
+    clean, doubled = str(tmp_path / "clean"), str(tmp_path / "doubled")
+    jobs.import_history(history, clean)
+    jobs.import_history(history.unionByName(again), doubled)
+    assert spark.read.parquet(doubled).count() == len(BASIC_CLOSES)
+    both = jobs.screen_store(history.unionByName(again)).collect()
+    assert both == jobs.screen_store(history).collect()
+
+
+def test_staged_rows_survive_a_failed_write(spark):
+    with pytest.raises(ValueError) as caught:
+        with session.materialized(spark, spark.range(3).toDF("id"), "failing"):
+            raise ValueError("made up for the test")
+    path = caught.value.__notes__[0].rpartition(" ")[2]
+    assert spark.read.parquet(path).count() == 3
