@@ -36,10 +36,10 @@ SPLIT_PATTERN = (
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _SPACES_MEET = re.compile(r" \s|\s ")
 
-#: Words that a worker remembers, about 200 MB.
-MOST_REMEMBERED = 900_000
+#: Words after which a worker forgets those that it has not met again; about 30 MB.
+MOST_REMEMBERED = 150_000
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 ENCODE = """
 WITH RECURSIVE step(turn, word, pos, stop, token) AS (
@@ -78,27 +78,36 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+def merge_table(ranks: dict[bytes, int]) -> np.ndarray:
+    """Rows (first, second, merged) of every two tokens whose bytes together are a token."""
+    merges = [
+        (ranks[token[:i]], ranks[token[i:]], rank)
+        for token, rank in ranks.items()
+        for i in range(1, len(token))
+        if token[:i] in ranks and token[i:] in ranks
+    ]
+    return np.array(merges, np.int32).reshape(-1, 3)
+
+
 class BytePairs:
     """Encodes and decodes with one vocabulary; remembers words between batches."""
 
-    def __init__(self, rank_file: bytes):
-        lines = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        ranks = self.ranks
-        merges = [
-            (ranks[token[:i]], ranks[token[i:]], rank)
-            for token, rank in ranks.items()
-            for i in range(1, len(token))
-            if token[:i] in ranks and token[i:] in ranks
-        ]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        self._load("merges", np.array(merges, np.int32).reshape(-1, 3), ["first", "second", "merged"])
+    def __init__(self, ranks: dict[bytes, int], merges: np.ndarray):
+        self.ranks = ranks
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self._load("merges", merges, ["first", "second", "merged"])
         pieces = [token.decode("latin-1") for token in ranks]
         self.db.register("pieces", pa.table({"token": list(ranks.values()), "piece": pieces}))
         self.db.execute("CREATE TABLE tokens AS SELECT token::INTEGER AS token, piece FROM pieces")
         self.byte_tokens = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN)
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
 
     def _load(self, name: str, rows: np.ndarray, columns: list[str]) -> None:
         table = pa.table({column: rows[:, i] for i, column in enumerate(columns)})
@@ -110,9 +119,11 @@ class BytePairs:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         parts = [_words(text) if text else [] for text in texts]
         if len(self.words) > MOST_REMEMBERED:
-            self.words.clear()
-        known = self.words
+            self.words, self.older_words = {}, self.words
+        known, older = self.words, self.older_words
         new = [part for part in set().union(*parts) if part not in known]
+        known.update((part, older[part]) for part in new if part in older)
+        new = [part for part in new if part not in known]
         pieces = {
             part: self.split.findall(part[1:] if part[:1] == " " else f" {part}") for part in new
         }
@@ -165,28 +176,17 @@ def _words(text: str) -> list[str]:
     return parts
 
 
-#: The worker's coder, kept between tasks, and the rank file that it was built from.
-_held: dict[int, BytePairs] = {}
-
-
-def _coder(rank_file: bytes) -> BytePairs:
-    key = hash(rank_file)
-    if key not in _held:
-        _held.clear()
-        _held[key] = BytePairs(rank_file)
-    return _held[key]
-
-
 def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:
     """(doc_id, ids, decoded) of ``docs`` (doc_id, text), by the vocabulary in ``rank_path``.
 
     ``ids`` holds little-endian unsigned 32-bit integers, without special
     tokens; ``decoded`` holds the bytes that these ids stand for.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+    ranks = parse_ranks(read_ranks(rank_path))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(ranks.value)
+        coder = BytePairs(*vocabulary.value)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in text_slices(texts, SLICE_CHARS):
@@ -199,6 +199,8 @@ def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:
                     ],
                     ["doc_id", "ids", "decoded"],
                 )
+        coder.db.close()
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(code, "doc_id long, ids binary, decoded binary")
 

@@ -42,7 +42,7 @@ INDEPENDENCE = 1 / 3
 #: Weight of a prior against counts from the corpus, in texts.
 PRIOR_TEXTS = 5.0
 
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
 
 BROADCAST_ROWS = 200_000
 

@@ -41,7 +41,7 @@ BANDS, ROWS = 24, 5
 #: Estimates this far below the threshold still count: over four standard errors of 120 registers.
 MARGIN = 0.16
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 300_000
 
 #: Members of a group that one task compares at once.
 GROUP_ROWS = 4000

@@ -51,7 +51,7 @@ SEGMENT_BITS = 20
 #: Cells of one sketch row at most; merged, a cell is one bit, so two rows take 128 MB.
 MOST_CELLS = 1 << 29
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 300_000
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -100,7 +100,7 @@ def _count_partition(window: int, cells: int):
             for part in text_slices(texts, SLICE_CHARS):
                 words = find_words(texts[part])
                 held.append(counted_runs(hash_words(words), words.first, window))
-            if sum(map(len, held)) > 4_000_000:
+            if sum(map(len, held)) > 1_000_000:
                 yield _segments(np.concatenate(held), cells)
                 held = []
         if held:
