@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignals.llm.word_hashes import text_slices
+from barsignals.llm.word_hashes import small_batches, text_slices
 
 #: What the rank file's tokenizer encodes separately: contractions, words, numbers, signs, spaces.
 SPLIT_PATTERN = (
@@ -187,7 +187,7 @@ def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = BytePairs(*vocabulary.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             for part in text_slices(texts, SLICE_CHARS):
                 ids = coder.encode(texts[part])
@@ -200,7 +200,6 @@ def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:
                     ["doc_id", "ids", "decoded"],
                 )
         coder.db.close()
-        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(code, "doc_id long, ids binary, decoded binary")
 

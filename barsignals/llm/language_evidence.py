@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignals.llm.word_hashes import text_slices
+from barsignals.llm.word_hashes import small_batches, text_slices
 from barsignals.llm.work_tables import WorkTables, broadcast_if_small
 
 UNDETERMINED = "und"
@@ -94,7 +94,7 @@ def text_evidence(texts: DataFrame, model: TextModel) -> DataFrame:
     others = [name for name in texts.columns if name != "text"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             column = batch.column("text").to_pylist()
             for part in text_slices(column, SLICE_CHARS):
                 trigrams, counts = _trigrams(column[part])

@@ -29,6 +29,7 @@ from barsignals.llm.word_hashes import (
     hash_words,
     inner_windows,
     mix,
+    small_batches,
     text_slices,
 )
 from barsignals.llm.work_tables import WorkTables, broadcast_if_small
@@ -73,7 +74,7 @@ def _per_text_sum(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         ids, texts = batch.column("doc_id"), batch.column("text").to_pylist()
         for part in text_slices(texts, SLICE_CHARS):
             values, counts = shingle_sets(texts[part])
@@ -170,7 +171,7 @@ def _confirmed(percent: int):
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = batch.column("text").to_pylist()
         for part in text_slices(texts, SLICE_CHARS):
             values, counts = shingle_sets(texts[part])

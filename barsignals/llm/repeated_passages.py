@@ -36,6 +36,7 @@ from barsignals.llm.word_hashes import (
     hash_words,
     inner_windows,
     mix,
+    small_batches,
     text_slices,
 )
 from barsignals.llm.work_tables import WorkTables
@@ -95,7 +96,7 @@ def _cells(keys: np.ndarray, cells: int) -> list[np.ndarray]:
 def _count_partition(window: int, cells: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             for part in text_slices(texts, SLICE_CHARS):
                 words = find_words(texts[part])
@@ -180,7 +181,7 @@ def _candidates(window: int, sketch: Broadcast):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = sketch.value
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             texts = batch.column("text").to_pylist()
             for part in text_slices(texts, SLICE_CHARS):
@@ -249,7 +250,7 @@ def repeated_windows(docs: DataFrame, window: int, sketch: Broadcast) -> DataFra
 
 def _cut(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, starts = batch.column("text").to_pylist(), batch.column("starts")
             counts, removed, kept = [], [], []
             for i, text in enumerate(texts):

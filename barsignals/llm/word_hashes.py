@@ -11,12 +11,16 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
+#: Rows of which a worker holds the texts as Python strings at once.
+SMALL_BATCH = 500
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,6 +114,18 @@ def inner_windows(first: np.ndarray, size: int) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(begin - (np.cumsum(counts) - counts), counts)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` in pieces of at most ``SMALL_BATCH`` rows.
+
+    Spark keeps workers for later tasks, so memory that Arrow no longer uses is
+    given back at the end.
+    """
+    for batch in batches:
+        for begin in range(0, batch.num_rows, SMALL_BATCH):
+            yield batch.slice(begin, SMALL_BATCH)
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: list[str | None], most_chars: int) -> Iterator[slice]:
     """Consecutive slices of ``texts`` of at most ``most_chars`` characters, or one text."""
     begin, total = 0, 0
