@@ -12,9 +12,9 @@ same result:
 
 * append sinks use Spark's file sink, whose commit log records each batch
   exactly once;
-* ``foreachBatch`` sinks overwrite a folder named by the batch id, or
-  overwrite whole keys (dynamic partition overwrite) with values that do not
-  depend on how often the batch ran.
+* ``foreachBatch`` sinks overwrite a folder named by the batch id, whole keys
+  (dynamic partition overwrite), or the older of a small table's two versions,
+  with values that do not depend on how often the batch ran.
 
 Each micro-batch is bounded by ``maxFilesPerTrigger``, which also bounds how
 many rows of one hot symbol a single state update sees.
@@ -153,33 +153,69 @@ def alert_stream(scored: DataFrame) -> DataFrame:
     )
 
 
-def upsert_latest(latest_dir: str) -> Callable[[DataFrame, int], None]:
+def _newest_version(
+    spark: SparkSession, table_dir: str, schema: T.StructType, below: int | None = None
+) -> tuple[DataFrame, int | None]:
+    """Rows of a table's newest version, older than batch ``below`` if given, and its slot.
+
+    Only committed output is visible to a read, so a version that a failed
+    batch left half-written never shows up here.
+    """
+    stored = T.StructType(
+        [*schema.fields, T.StructField("version", T.LongType()), T.StructField("slot", T.IntegerType())]
+    )
+    nothing = spark.createDataFrame([], schema)
+    try:
+        versions = spark.read.schema(stored).parquet(table_dir)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in (err.getCondition() or ""):
+            return nothing, None
+        raise
+    if below is not None:
+        versions = versions.where(F.col("version") < below)
+    newest = versions.agg(F.max(F.struct("version", "slot"))).first()[0]
+    if newest is None:
+        return nothing, None
+    rows = versions.where((F.col("slot") == newest.slot) & (F.col("version") == newest.version))
+    return rows.select(*schema.fieldNames()), newest.slot
+
+
+def _write_version(rows: DataFrame, table_dir: str, batch_id: int, prior_slot: int | None) -> None:
+    """Write a whole table as the version of one batch, beside the version it was made from.
+
+    Versions alternate between two slots. The one that a replay of this batch
+    reads stays, the one before it is overwritten, and so a table never holds
+    more than two, restarts included.
+    """
+    slot = 0 if prior_slot is None else 1 - prior_slot
+    (
+        rows.withColumn("version", F.lit(batch_id).cast("long"))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .parquet(f"{table_dir}/slot={slot}")
+    )
+
+
+def upsert_latest(spark: SparkSession, latest_dir: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler keeping one row per code: its latest accepted bar's signal.
 
-    Accepted dates only grow per code, so a batch's last bar per code replaces
-    the stored one; folders of codes not in the batch are left alone.
+    The table has one row per stock, so every batch writes it whole.
     """
+    columns = schemas.SIGNALS.fieldNames()
+    values = [column for column in columns if column != "code"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        signals = with_stream_signals(batch)
-        last = signals.groupBy("code").agg(
-            F.max_by(F.struct("date", "j", "signal", "message"), "date").alias("row")
-        )
-        (
-            last.select("code", "row.*")
-            .repartition("code")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("code")
-            .parquet(latest_dir)
-        )
+        prior, slot = _newest_version(spark, latest_dir, schemas.SIGNALS, batch_id)
+        signals = prior.unionByName(with_stream_signals(batch).select(*columns))
+        last = signals.groupBy("code").agg(F.max_by(F.struct(*values), "date").alias("row"))
+        _write_version(last.select("code", "row.*"), latest_dir, batch_id, slot)
 
     return handle
 
 
 def read_latest(spark: SparkSession, latest_dir: str) -> DataFrame:
     """The latest-signal table kept by ``upsert_latest``."""
-    return spark.read.schema(schemas.SIGNALS).parquet(latest_dir).select(*schemas.SIGNALS.fieldNames())
+    return _newest_version(spark, latest_dir, schemas.SIGNALS)[0]
 
 
 BREADTH_SCHEMA = T.StructType(
@@ -192,74 +228,32 @@ BREADTH_SCHEMA = T.StructType(
 )
 
 
-_VERSIONED_BREADTH = T.StructType(BREADTH_SCHEMA.fields + [T.StructField("version", T.LongType())])
-
-
-def _breadth_versions(spark: SparkSession, breadth_dir: str) -> DataFrame | None:
-    """All committed versions of the breadth table, or None before the first one.
-
-    Only committed output is visible to a read, so a version that a failed
-    batch left half-written never shows up here.
-    """
-    try:
-        return spark.read.schema(_VERSIONED_BREADTH).parquet(breadth_dir)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in (err.getCondition() or ""):
-            return None
-        raise
-
-
-def _breadth_version(spark: SparkSession, breadth_dir: str, below: int | None) -> DataFrame | None:
-    versions = _breadth_versions(spark, breadth_dir)
-    if versions is None:
-        return None
-    scope = versions if below is None else versions.where(F.col("version") < below)
-    newest = scope.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return versions.where(F.col("version") == newest).drop("version")
-
-
 def update_breadth(spark: SparkSession, breadth_dir: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler adding a batch's per-day counts to the breadth table.
 
-    Each batch writes a complete new version of the table, named by its batch
-    id, from the newest version older than itself plus its own counts; a
-    replayed batch rewrites the same version with the same content. The table
-    has one row per trading day, so a version stays small. Versions this
-    handler wrote that are older than the one a replay would need are removed.
+    The table has one row per trading day, so every batch writes it whole,
+    from the newest version older than itself plus its own counts. A replayed
+    batch therefore counts nothing twice.
     """
-    written: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        prior, slot = _newest_version(spark, breadth_dir, BREADTH_SCHEMA, batch_id)
         signals = with_stream_signals(batch)
         counts = signals.groupBy("date").agg(
             F.count(F.lit(1)).alias("bars"),
             F.count_if(F.col("signal") == F.lit(S.BUY)).alias("buy"),
             F.count_if(F.col("signal") == F.lit(S.SELL)).alias("sell"),
         )
-        prior = _breadth_version(spark, breadth_dir, batch_id)
-        if prior is not None:
-            counts = (
-                prior.unionByName(counts)
-                .groupBy("date")
-                .agg(*[F.sum(c).alias(c) for c in ("bars", "buy", "sell")])
-            )
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{breadth_dir}/version={batch_id}")
-        if batch_id not in written:
-            written.append(batch_id)
-        # A replay of this batch reads the newest version below it; older ones are spare.
-        for old in [v for v in written if v < batch_id][:-1]:
-            session.remove_own_folder(spark, f"{breadth_dir}/version={old}")
-            written.remove(old)
+        totals = [F.sum(c).alias(c) for c in ("bars", "buy", "sell")]
+        counts = prior.unionByName(counts).groupBy("date").agg(*totals)
+        _write_version(counts, breadth_dir, batch_id, slot)
 
     return handle
 
 
 def read_breadth(spark: SparkSession, breadth_dir: str) -> DataFrame:
     """The newest committed version of the breadth table."""
-    latest = _breadth_version(spark, breadth_dir, None)
-    return latest if latest is not None else spark.createDataFrame([], BREADTH_SCHEMA)
+    return _newest_version(spark, breadth_dir, BREADTH_SCHEMA)[0]
 
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -382,7 +376,7 @@ def stream_alerts(spark: SparkSession, source_dir: str, out_dir: str) -> DataFra
 def stream_latest_signal(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Latest signal per code, upserted into ``out_dir/latest`` batch by batch."""
     scored = scored_rows(read_feed_stream(spark, source_dir))
-    run_batches(scored, upsert_latest(f"{out_dir}/latest"), f"{out_dir}/checkpoint")
+    run_batches(scored, upsert_latest(spark, f"{out_dir}/latest"), f"{out_dir}/checkpoint")
     return read_latest(spark, f"{out_dir}/latest")
 
 

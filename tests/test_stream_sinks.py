@@ -73,9 +73,24 @@ def test_breadth_replay_does_not_double_count(spark):
 def test_latest_upsert_keeps_one_row_per_code(spark):
     root = tempfile.mkdtemp(prefix="barsignals-latest-")
     latest_dir = os.path.join(root, "latest")
-    handle = FS.upsert_latest(latest_dir)
+    handle = FS.upsert_latest(spark, latest_dir)
     handle(scored_batch(spark, "000001", [10, 11]), 0)
     handle(scored_batch(spark, "000001", [12], start=3), 1)
     handle(scored_batch(spark, "000001", [12], start=3), 1)
     rows = FS.read_latest(spark, latest_dir).where(F.col("code") == "000001").collect()
     assert [(r["code"], r["date"]) for r in rows] == [("000001", day(3))]
+
+
+def test_small_tables_keep_two_versions_across_restarts(spark):
+    root = tempfile.mkdtemp(prefix="barsignals-versions-")
+    for i in range(5):
+        batch = scored_batch(spark, f"00000{i}", [10 + i], start=1 + i)
+        for _ in range(2):  # a new handler each time, as after a restart; the second run is a replay
+            FS.upsert_latest(spark, f"{root}/latest")(batch, i)
+            FS.update_breadth(spark, f"{root}/breadth")(batch, i)
+    assert sorted(os.listdir(f"{root}/latest")) == ["slot=0", "slot=1"]
+    assert sorted(os.listdir(f"{root}/breadth")) == ["slot=0", "slot=1"]
+    latest = {(r["code"], r["date"]) for r in FS.read_latest(spark, f"{root}/latest").collect()}
+    assert latest == {(f"00000{i}", day(1 + i)) for i in range(5)}
+    bars = {r["date"]: r["bars"] for r in FS.read_breadth(spark, f"{root}/breadth").collect()}
+    assert bars == {day(1 + i): 1 for i in range(5)}
