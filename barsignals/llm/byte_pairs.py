@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 
 import duckdb
@@ -26,19 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.llm.word_hashes import small_batches, text_slices
+from barsignals.llm.word_memory import WordMemory
 
 #: What the rank file's tokenizer encodes separately: contractions, words, numbers, signs, spaces.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-#: A space between two other characters always starts a new match of the pattern.
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_SPACES_MEET = re.compile(r" \s|\s ")
-
-#: Words after which a worker forgets those that it has not met again; about 30 MB.
-MOST_REMEMBERED = 150_000
-
 SLICE_CHARS = 1_000_000
 
 ENCODE = """
@@ -106,8 +99,7 @@ class BytePairs:
         self.db.execute("CREATE TABLE tokens AS SELECT token::INTEGER AS token, piece FROM pieces")
         self.byte_tokens = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN)
-        self.words: dict[str, bytes] = {}
-        self.older_words: dict[str, bytes] = {}
+        self.memory = WordMemory(self._encode_words)
 
     def _load(self, name: str, rows: np.ndarray, columns: list[str]) -> None:
         table = pa.table({column: rows[:, i] for i, column in enumerate(columns)})
@@ -117,19 +109,12 @@ class BytePairs:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        parts = [_words(text) if text else [] for text in texts]
-        if len(self.words) > MOST_REMEMBERED:
-            self.words, self.older_words = {}, self.words
-        known, older = self.words, self.older_words
-        new = [part for part in set().union(*parts) if part not in known]
-        known.update((part, older[part]) for part in new if part in older)
-        new = [part for part in new if part not in known]
-        pieces = {
-            part: self.split.findall(part[1:] if part[:1] == " " else f" {part}") for part in new
-        }
-        ids = self._encode_pieces(set().union(*pieces.values()))
-        known.update((part, b"".join([ids[x] for x in found])) for part, found in pieces.items())
-        return [b"".join(map(known.__getitem__, found)) for found in parts]
+        return self.memory.ids(texts)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        pieces = [self.split.findall(word) for word in words]
+        ids = self._encode_pieces(set().union(*pieces))
+        return [b"".join([ids[piece] for piece in found]) for found in pieces]
 
     def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         data = {piece: piece.encode("utf-8") for piece in pieces}
@@ -169,13 +154,6 @@ class BytePairs:
         return decoded
 
 
-def _words(text: str) -> list[str]:
-    """The text split at lone spaces; the first part is marked by a space before it."""
-    parts = _LONE_SPACE.split(text) if _SPACES_MEET.search(text) else text.split(" ")
-    parts[0] = f" {parts[0]}"
-    return parts
-
-
 def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:
     """(doc_id, ids, decoded) of ``docs`` (doc_id, text), by the vocabulary in ``rank_path``.
 

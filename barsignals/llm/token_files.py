@@ -7,7 +7,9 @@ columns are ignored. An empty table gives no files.
 
 from __future__ import annotations
 
+import functools
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from barsignals.llm.addressable_codes import CodeReader, write_codes
 from barsignals.llm.shared_files import new_file, one_task_per_file, open_file
 from barsignals.llm.word_hashes import text_slices
+from barsignals.llm.word_memory import WordMemory
 from barsignals.llm.work_tables import WorkTables
 
 #: Ids after which a task starts its next file.
@@ -29,12 +32,29 @@ SLICE_CHARS = 1_000_000
 FILES = "path string, first_doc long, n_docs long, n_tokens long"
 
 
+@functools.lru_cache(maxsize=1)
+def _word_memory(definition: str) -> WordMemory:
+    """The tokenizer in ``definition``, kept with its words for a worker's later tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+
+    def encode(words: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", word.ids).tobytes() for word in found]
+
+    return WordMemory(encode)
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
 ) -> DataFrame:
     """Encode ``docs`` (doc_id, text) and write the ids to ``folder``, by ascending doc_id.
 
-    ``tokenizer_path`` is a JSON file of the tokenizers library. Running the
+    ``tokenizer_path`` is a JSON file of the tokenizers library with a byte-level
+    vocabulary. Running the
     returned frame writes the files; it describes each: path, first_doc,
     n_docs, n_tokens.
     """
@@ -42,11 +62,8 @@ def write_token_files(
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
+        memory = _word_memory(definition.value)
+        end = np.uint32(end_id).tobytes()
         task, number = TaskContext.get().partitionId(), 0
         keys: list[int] = []
         ids: list[np.ndarray] = []
@@ -60,11 +77,11 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([row])
 
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
+            texts = batch.column("text").to_pylist()
             doc_ids = batch.column("doc_id").to_pylist()
             for part in text_slices(texts, SLICE_CHARS):
-                for found in tokenizer.encode_batch_fast(texts[part], add_special_tokens=False):
-                    ids.append(np.array([*found.ids, end_id], np.uint32))
+                for found in memory.ids(texts[part]):
+                    ids.append(np.frombuffer(found + end, "<u4"))
                     total += len(ids[-1])
                 keys += doc_ids[part]
                 if total >= FILE_TOKENS:
