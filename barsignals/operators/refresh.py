@@ -20,11 +20,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.functions.dates import start_date, start_text
-from barsignals.operators.bars import distinct_history, feed_bars, stored_bars
+from barsignals.operators.bars import current_bars, distinct_history, feed_bars, stored_bars
 from barsignals.operators.indicators import DEFAULT_M, DEFAULT_N, with_kdj
 from barsignals.schemas import BAR_COLUMNS, HISTORY_COLUMNS, INDICATOR_COLUMNS
 
@@ -167,3 +167,43 @@ def rebuild_parts(
     covered = from_feed.select("code").distinct()
     others = stored_bars(history).join(covered, "code", "left_anti")
     return recompute(from_feed.unionByName(others), n, m)
+
+
+def refetch_plan(universe: DataFrame, feed: DataFrame) -> DataFrame:
+    """Date ranges to request again: trading days inside a stock's history without a full bar.
+
+    A day counts as missing when the stock has no current bar on it or one
+    without high, low or close. Trading days are numbered, so a run of missing
+    days is the distance between two full bars; nothing is expanded per day.
+    The numbering window holds one row per trading day.
+    """
+    days = feed.select("date").distinct().select(
+        "date", F.row_number().over(Window.orderBy("date")).alias("day")
+    )
+    listed = feed.join(universe.select("symbol"), "symbol", "left_semi")
+    full = F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("close").isNotNull()
+    bars = current_bars(listed).select("code", "symbol", "date", full.alias("full")).join(days, "date")
+    in_order = Window.partitionBy("code", "symbol").orderBy("day")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_full = F.last(F.when(F.col("full"), F.col("day")), ignorenulls=True).over(earlier)
+    first_day = F.first("day").over(in_order)
+    runs = (
+        bars.select(
+            "code",
+            "symbol",
+            "full",
+            F.lead("day").over(in_order).isNull().alias("is_last"),
+            (F.coalesce(last_full, first_day - 1) + 1).alias("first_missing"),
+            F.when(F.col("full"), F.col("day") - 1).otherwise(F.col("day")).alias("last_missing"),
+        )
+        .where("(full or is_last) and first_missing <= last_missing")
+    )
+    starts = days.select(F.col("day").alias("first_missing"), F.col("date").alias("start_date"))
+    ends = days.select(F.col("day").alias("last_missing"), F.col("date").alias("end_date"))
+    return runs.join(starts, "first_missing").join(ends, "last_missing").select(
+        "code",
+        "symbol",
+        "start_date",
+        "end_date",
+        (F.col("last_missing") - F.col("first_missing") + 1).cast("long").alias("missing"),
+    )

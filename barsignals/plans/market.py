@@ -16,6 +16,7 @@ from barsignals import session
 from barsignals.functions import signals as S
 from barsignals.operators import analytics as A
 from barsignals.operators import indicators as I
+from barsignals.operators import strategy
 from barsignals.operators.bars import bar_projection as project_bars
 from barsignals.operators.bars import clean_prices, current_bars, feed_bars, stored_bars
 from barsignals.operators.signals import (
@@ -32,6 +33,9 @@ from barsignals.sources import tables
 # (n, m) settings compared by the parameter sweep.
 SWEEP_SETTINGS = [(9, 3), (5, 3), (14, 3), (9, 2), (9, 5)]
 
+# (n, m) settings among which each stock's best is chosen.
+TUNING_SETTINGS = [(n, m) for n in (5, 9, 14, 21) for m in (2, 3, 5)]
+
 # Valid RSVs per stock that the recent-window approximation of the latest KDJ smooths.
 # What lies before 64 of them weighs less than 64 * (2/3)**64, about 4e-10, in K and D.
 RECENT_VALUES = 64
@@ -305,3 +309,20 @@ def store_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = stored_bars(tables.read_stock_history(spark, tables_dir))
     current = current_bars(tables.read_bar_feed(spark, tables_dir), keep_fetched_at=True)
     return A.store_gaps(stored, current)
+
+
+def signal_strategy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day by day, holding stocks from BUY to SELL against holding every stock."""
+    return strategy.backtest(_bars(spark, tables_dir))
+
+
+def kdj_param_tuning(
+    spark: SparkSession, tables_dir: str, split: dt.date = dt.date(2024, 7, 1)
+) -> DataFrame:
+    """Each stock's best indicator setting before ``split``, and how it did afterwards."""
+    return strategy.tune_settings(_bars(spark, tables_dir), TUNING_SETTINGS, split)
+
+
+def weekly_confirmed_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every daily signal checked against the indicator on weeks finished before it."""
+    return strategy.weekly_confirmation(_bars(spark, tables_dir))

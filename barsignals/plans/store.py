@@ -76,6 +76,12 @@ def refresh_changed_codes(
     return R.changed_code_summary(plan, R.delta_bars(plan, feed, as_of))
 
 
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date ranges to request again because a listed stock's bars are missing or lack prices."""
+    sh, sz, feed, _ = _inputs(spark, tables_dir)
+    return R.refetch_plan(U.universe(sh, sz), feed)
+
+
 def drop_stale_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows without their stale K, D and J."""
     return drop_indicators(tables.read_stock_history(spark, tables_dir))
