@@ -27,7 +27,12 @@ from barsignals.operators.bars import (
 )
 from barsignals.operators.indicators import DEFAULT_M, DEFAULT_N
 from barsignals.operators.signals import actionable, latest_signals
-from barsignals.sources.store import read_parquet_store, write_parquet_store
+from barsignals.sources.store import (
+    read_csv_store,
+    read_parquet_store,
+    write_flat_csv_store,
+    write_parquet_store,
+)
 
 # A well-formed feed symbol: exchange prefix and six ASCII digits, nothing else.
 WELL_FORMED_SYMBOL = r"^(sh|sz)[0-9]{6}\z"
@@ -110,8 +115,30 @@ def refresh_store(
     bars and writes nothing, so a refresh that stopped part-way resumes by
     simply running again.
     """
+    return _refresh(spark, store_dir, sh, sz, feed, as_of, n, m, read_parquet_store, write_parquet_store)
+
+
+def refresh_csv_store(
+    spark: SparkSession,
+    store_dir: str,
+    sh: DataFrame,
+    sz: DataFrame,
+    feed: DataFrame,
+    as_of: dt.date | None = None,
+    n: int = DEFAULT_N,
+    m: int = DEFAULT_M,
+) -> DataFrame:
+    """``refresh_store`` for a folder of ``<code>.csv`` files, refreshed in place.
+
+    Only the files of stocks that gained bars are replaced. A folder that does
+    not exist is an empty store.
+    """
+    return _refresh(spark, store_dir, sh, sz, feed, as_of, n, m, read_csv_store, write_flat_csv_store)
+
+
+def _refresh(spark, store_dir, sh, sz, feed, as_of, n, m, read_store, write_store) -> DataFrame:
     U.require_listings(sh, sz)
-    history = read_parquet_store(spark, store_dir)
+    history = read_store(spark, store_dir)
     require_unique_bars(stored_bars(history))
     as_of = resolve_as_of(feed, as_of)
     if as_of is None:
@@ -120,8 +147,8 @@ def refresh_store(
     with session.materialized(spark, delta, "refresh-new") as new:
         parts = R.incremental_parts(history, new, n, m)
         with session.materialized(spark, parts.rebuilt, "refresh-rebuilt") as rebuilt:
-            write_parquet_store(rebuilt, store_dir)
-    return read_parquet_store(spark, store_dir)
+            write_store(rebuilt, store_dir)
+    return read_store(spark, store_dir)
 
 
 def build_store(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from barsignals import schemas
 from barsignals.schemas import HISTORY_COLUMNS, INDICATOR_COLUMNS
+from barsignals.session import new_run_dir, remove_own_folder
 
 # Folder layout: .../code=<code>/<file>; flat layout: .../<code>.csv
 _FOLDER_CODE = r"code=([^/]+)/[^/]+$"
@@ -123,6 +124,33 @@ def write_csv_store(df: DataFrame, store_dir: str) -> None:
     )
 
 
+def write_flat_csv_store(df: DataFrame, store_dir: str) -> None:
+    """Replace the files ``<code>.csv`` of the codes present in ``df``; others stay.
+
+    Spark first writes one file per code to a fresh folder in the shared
+    checkpoint folder. Each file then moves over its predecessor in one step,
+    so a stock's file is always either the old or the new one.
+    """
+    spark = df.sparkSession
+    staging = new_run_dir(spark, "csv-files")
+    write_csv_store(df, staging)
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(staging), hadoop.Path(store_dir)
+    target.getFileSystem(conf).mkdirs(target)
+    target = target.getFileSystem(conf).makeQualified(target)
+    files = hadoop.FileContext.getFileContext(target.toUri(), conf)
+    replace = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    replace[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    written = source.getFileSystem(conf).globStatus(hadoop.Path(source, "code=*/*.csv"))
+    for status in written:
+        path = status.getPath()
+        code = path.getParent().getName().removeprefix("code=")
+        files.rename(path, hadoop.Path(target, f"{code}.csv"), replace)
+    remove_own_folder(spark, staging)
+
+
 def migrate_flat_csv_store(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Copy a flat ``<code>.csv`` store into per-code folders and read it back.
 
