@@ -34,7 +34,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from barsignals import schemas, session
 from barsignals.functions import signals as S
 from barsignals.functions.columns import code_of_symbol
-from barsignals.operators.bars import clean_prices
+from barsignals.operators.bars import clean_prices, require_unique_bars, stored_bars
 from barsignals.operators.indicators import DEFAULT_M, DEFAULT_N
 from barsignals.operators.refresh import last_stored_dates, recompute
 from barsignals.sources.store import read_parquet_store, write_parquet_store
@@ -402,7 +402,9 @@ def stream_into_store(
 
     Each code's accepted-date mark starts at its last stored date. Restarting
     with the same ``checkpoint_dir`` resumes after the last committed batch.
+    Refuses a store that holds two differing bars for one (code, date).
     """
+    require_unique_bars(stored_bars(read_parquet_store(spark, store_dir)))
     # Frozen before the stream starts: the store's files change as batches merge.
     with session.materialized(spark, store_marks(spark, store_dir), "store-marks") as marks:
         scored = scored_rows(read_feed_stream(spark, source_dir), marks)
