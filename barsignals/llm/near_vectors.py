@@ -117,6 +117,19 @@ def _links(part: pa.Table, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarr
         yield a[close], b[close]
 
 
+def _connected(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, the lowest connected member of each, after links between ``a`` and ``b``.
+
+    Only roots are lowered, so whatever was connected before stays so.
+    """
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while ((above := root[root]) != root).any():
+            root = above
+    return root
+
+
 def _count_links(cosine: float):
     """Per part: how many vectors each class links with, and a class it is connected to."""
 
@@ -127,11 +140,7 @@ def _count_links(cosine: float):
             for a, b in _links(part, cosine):
                 np.add.at(links, a, copies[b])
                 np.add.at(links, b, copies[a])
-                while (root[a] != root[b]).any():
-                    low = np.minimum(root[a], root[b])
-                    for ends in (root[a], root[b], a, b):
-                        np.minimum.at(root, ends, low)
-                    root = root[root]
+                root = _connected(root, a, b)
             linked = links > 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[linked]), pa.array(ids[root][linked]), pa.array(links[linked])],

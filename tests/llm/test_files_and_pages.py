@@ -16,7 +16,7 @@ import tiktoken
 from barsignals.llm.addressable_codes import CodeReader, write_codes
 from barsignals.llm.byte_pairs import SPLIT_PATTERN, encode_and_decode, parse_ranks, read_ranks
 from barsignals.llm.language_evidence import fit_text_model, identify_languages
-from barsignals.llm.near_vectors import near_vectors
+from barsignals.llm.near_vectors import near_vectors, rotation
 from barsignals.llm.token_files import read_token_files, write_token_files
 from barsignals.llm.url_lists import check_captures
 from barsignals.llm.web_archive import page_of_urn, read_archives, record_urn, write_archives
@@ -95,6 +95,26 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(r.n_links == 0 and r.kept for i, r in found.items() if i >= 1000)
 
 
+def test_near_vectors_follow_long_chains_through_one_cell(spark):
+    # 3000 vectors share a cell: the first dimension after the rotation hardly varies.
+    picks = np.random.default_rng(5)
+    turn = picks.standard_normal((2, 150, 15))
+    steps = np.arange(20)[:, None, None] * 0.2
+    chains = (np.cos(steps) * turn[0] + np.sin(steps) * turn[1]).reshape(-1, 15)
+    chains /= np.linalg.norm(chains, axis=1, keepdims=True)
+    flat = np.concatenate([np.full((3000, 1), 0.05), chains], axis=1)
+    units = picks.permutation(flat @ rotation(16).T).astype(np.float32)
+    table = spark.createDataFrame(
+        [(i, row.tolist(), 0) for i, row in enumerate(units)], "vec_id long, embedding array<float>, label int"
+    )
+    found = {r.vec_id: r.component_id for r in near_vectors(spark, table, 0.93).collect()}
+    units = units / np.linalg.norm(units.astype(np.float64), axis=1, keepdims=True)
+    links, lowest = units @ units.T >= 0.93, np.arange(3000)
+    while (lower := np.where(links, lowest, 3000).min(axis=1)).tolist() != lowest.tolist():
+        lowest = lower
+    assert [found[i] for i in range(3000)] == lowest.tolist()
+
+
 def test_languages_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = fit_text_model(docs.where("doc_id < 700"))
