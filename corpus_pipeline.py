@@ -3,11 +3,16 @@
 Every stage takes (spark, docs, tables_dir), where ``docs`` has the columns of
 the documents table, and returns a DataFrame. ``run`` writes each stage's
 result to the shared folder and reads it again for the next.
+
+Rows that repeat a document's id and text count once. Different texts under
+one id are documents of their own and keep that id.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +33,65 @@ from barsignals.llm.work_tables import WorkTables, broadcast_if_small
 BROADCAST_ROWS = 500_000
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _each_text_once(stage: Stage) -> Stage:
+    """Gives ``stage`` one row per id and text, and no id twice.
+
+    Where an id has several texts, all but one go by a hash of id and text
+    within the stage.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        if repeated.isEmpty():
+            return stage(spark, docs, tables_dir)
+        repeated = broadcast_if_small(repeated, BROADCAST_ROWS)
+        others = [name for name in docs.columns if name not in ("doc_id", "text")]
+        with WorkTables(spark, "repeated-ids") as work:
+            texts = work.save(
+                docs.join(repeated, "doc_id", "left_semi")
+                .groupBy("doc_id", "text")
+                .agg(F.min(F.struct(*others)).alias("others"))
+                .withColumn("own_id", F.xxhash64("doc_id", "text")),
+                "texts",
+            )
+            first = texts.groupBy("doc_id").agg(F.min("own_id").alias("first"))
+            own_id = F.when(F.col("own_id") == F.col("first"), F.col("doc_id")).otherwise(
+                F.col("own_id")
+            )
+            texts = work.keep(
+                texts.join(first, "doc_id").select(
+                    own_id.alias("own_id"), "doc_id", "text", "others.*"
+                )
+            )
+        single = docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+        found = stage(
+            spark,
+            single.unionByName(texts.drop("doc_id").withColumnRenamed("own_id", "doc_id")),
+            tables_dir,
+        )
+        renamed = texts.where("own_id <> doc_id").select(
+            F.col("own_id").alias("doc_id"), F.col("doc_id").alias("shared_id")
+        )
+        return (
+            found.join(broadcast_if_small(renamed, BROADCAST_ROWS), "doc_id", "left")
+            .withColumn("doc_id", F.coalesce("shared_id", "doc_id"))
+            .select(found.columns)
+        )
+
+    return run_stage
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(rejected, BROADCAST_ROWS), "doc_id", "left_anti").select(
         docs.columns
     )
 
 
+@_each_text_once
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents in no known language."""
     model = fit_text_model(spark.read.parquet(f"{tables_dir}/documents.parquet"))
@@ -42,11 +100,13 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return _without(docs, rejected)
 
 
+@_each_text_once
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
     return _without(docs, near_duplicates(spark, docs).where("not kept").select("doc_id"))
 
 
+@_each_text_once
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages that repeat across documents; documents of nothing else go."""
     kept = remove_repeats(spark, docs).where("n_removed = 0 or n_removed < n_words")
@@ -58,6 +118,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     )
 
 
+@_each_text_once
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that share a run of ten words with a benchmark item."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
