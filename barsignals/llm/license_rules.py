@@ -42,12 +42,12 @@ SENTENCES = {
     "be used to endorse or promote products derived from this software without specific prior "
     "written permission",
     "gpl-3-licensed": "this work is licensed under the gnu general public license version 3",
-    "gpl-redistribute-3": "this program is free software you can redistribute it and or modify it "
-    "under the terms of the gnu general public license as published by the free software "
-    "foundation either version 3 of the license or at your option any later version",
-    "gpl-redistribute-2": "this program is free software you can redistribute it and or modify it "
-    "under the terms of the gnu general public license as published by the free software "
-    "foundation either version 2 of the license or at your option any later version",
+    "gpl-redistribute-3": "you can redistribute it and or modify it under the terms of the gnu "
+    "general public license as published by the free software foundation either version 3 of the "
+    "license or at your option any later version",
+    "gpl-redistribute-2": "you can redistribute it and or modify it under the terms of the gnu "
+    "general public license as published by the free software foundation either version 2 of the "
+    "license or at your option any later version",
     "cc-by-nc-4": "licensed under cc by nc 4 0",
     "cc-by-4": "licensed under cc by 4 0",
     "cc-by-sa-4": "licensed under cc by sa 4 0",
@@ -74,8 +74,18 @@ RULES = [
     ("Proprietary", ["all-rights"]),
 ]
 
-#: A blank line, or the white space after a sentence's end.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
+#: What stands between two words, such as line breaks and comment signs.
+GAP = r"[^\p{L}\p{N}]+"
+
+#: Beginnings of known sentences that may follow a program's name in mid-sentence.
+CLAUSES = ["you can redistribute it"]
+
+#: A blank line, the white space after a sentence's end, or the place before one of ``CLAUSES``.
+#: The GPL notice goes on after "Free Software Foundation;".
+SENTENCE_END = (
+    rf"(?i)(?<=[.!?:;])(?!(?<=foundation[:;]){GAP}either{GAP}version)\s+|\n\s*\n"
+    rf"|(?<![\p{{L}}\p{{N}}])(?={'|'.join(clause.replace(' ', GAP) for clause in CLAUSES)})"
+)
 
 #: Lines over which a notice's sentence may wrap.
 MOST_LINES = 12
@@ -83,7 +93,7 @@ MOST_LINES = 12
 
 def normalised(sentence: Column) -> Column:
     """Lower-case words and numbers, joined by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(sentence), GAP, " "))
 
 
 def line_readings(sentence: Column) -> Column:

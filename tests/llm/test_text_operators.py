@@ -107,3 +107,33 @@ def test_licences_by_sentence_and_rule(spark):
             (3, "The MIT license is short."), (4, None), (5, "")]
     rows = find_licences(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: r.licences for r in rows} == {1: ["Apache-2.0"], 2: ["MIT"]}
+
+
+def licences_of(spark, texts: list[str]) -> list[list[str]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in find_licences(docs).collect()}
+    return [found.get(i, []) for i in range(len(texts))]
+
+
+GPL = """This file is part of a made-up program.
+
+{name} is free software{first} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{second} either version {version} of the License, or
+(at your option) any later version.
+
+{name} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+
+
+def test_full_gpl_notices(spark):
+    three = GPL.format(name="This program", first=":", second=",", version=3)
+    two = GPL.format(name="This program", first=";", second=";", version=2)
+    named = GPL.format(name="Example", first=",", second=";", version=3)
+    texts = [three, two, named, *("\n".join(f" * {x}" for x in t.split("\n")) for t in (three, two))]
+    texts.append(two.replace("General", "Lesser General"))
+    later = [["GPL-3.0-or-later"], ["GPL-2.0-or-later"]]
+    assert licences_of(spark, texts) == [*later, later[0], *later, []]
