@@ -38,9 +38,8 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this "
     "list of conditions and the following disclaimer in the documentation and or other materials "
     "provided with the distribution",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may "
-    "be used to endorse or promote products derived from this software without specific prior "
-    "written permission",
+    "bsd-names": "nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission",
     "gpl-3-licensed": "this work is licensed under the gnu general public license version 3",
     "gpl-redistribute-3": "you can redistribute it and or modify it under the terms of the gnu "
     "general public license as published by the free software foundation either version 3 of the "
@@ -77,8 +76,8 @@ RULES = [
 #: What stands between two words, such as line breaks and comment signs.
 GAP = r"[^\p{L}\p{N}]+"
 
-#: Beginnings of known sentences that may follow a program's name in mid-sentence.
-CLAUSES = ["you can redistribute it"]
+#: Beginnings of known sentences that may follow a program's or holder's name in mid-sentence.
+CLAUSES = ["you can redistribute it", "nor the names of its contributors"]
 
 #: A blank line, the white space after a sentence's end, or the place before one of ``CLAUSES``.
 #: The GPL notice goes on after "Free Software Foundation;".

@@ -137,3 +137,27 @@ def test_full_gpl_notices(spark):
     texts.append(two.replace("General", "Lesser General"))
     later = [["GPL-3.0-or-later"], ["GPL-2.0-or-later"]]
     assert licences_of(spark, texts) == [*later, later[0], *later, []]
+
+
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+
+NAMES = """
+3. Neither the name of {holder} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_bsd_notices_with_any_holder(spark):
+    holders = ["the copyright holder", "Example Inc.", "Example University", "the Example Project,"]
+    texts = [BSD, *(BSD + NAMES.format(holder=holder) for holder in holders)]
+    assert licences_of(spark, texts) == [["BSD-2-Clause"], *[["BSD-3-Clause"]] * 4]
