@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Sentences of licence notices, normalised, by identifier.
+#: Sentences of licence notices, as ``SENTENCE_END`` cuts them, normalised, by identifier.
 SENTENCES = {
     "apache-2-licensed": "licensed under the apache license version 2 0",
     "apache-2-defined": "licensed under the apache license version 2 0 the license",
@@ -86,32 +86,31 @@ SENTENCE_END = (
     rf"|(?<![\p{{L}}\p{{N}}])(?={'|'.join(clause.replace(' ', GAP) for clause in CLAUSES)})"
 )
 
-#: Lines over which a notice's sentence may wrap.
-MOST_LINES = 12
 
+def word_lines(sentence: Column) -> Column:
+    """Each line's lower-case words and numbers, joined by single spaces; lines without any go."""
+    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}\n]+", " ")
+    lines = F.regexp_replace(words, r" ?\n[ \n]*", "\n")
+    return F.split(F.btrim(lines, F.lit(" \n")), r"\n")
 
-def normalised(sentence: Column) -> Column:
-    """Lower-case words and numbers, joined by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(sentence), GAP, " "))
 
-
-def line_readings(sentence: Column) -> Column:
+def line_readings(lines: Column, longest: int) -> Column:
     """Ways to read a run of lines as (line, text): a sentence may start at any line.
 
     Text before a notice often ends without a full stop. So each line counts
-    alone, and each of the last ``MOST_LINES`` together with all after it.
+    alone, and also together with all after it, where that can give a sentence
+    of up to ``longest`` characters.
     """
-    lines = F.split(sentence, r"\n")
     count = F.size(lines)
+    end = F.right(F.array_join(lines, "\n"), F.lit(longest + 1))
     alone = F.transform(lines, lambda text, line: F.struct(line.alias("line"), text.alias("text")))
     wrapped = F.transform(
-        F.sequence(F.greatest(count - MOST_LINES, F.lit(0)), count - 1),
+        F.sequence(count - F.size(F.split(end, r"\n")), count - 1),
         lambda line: F.struct(
             line.alias("line"), F.array_join(F.slice(lines, line + 1, count), " ").alias("text")
         ),
     )
-    whole = F.array(F.struct(F.lit(0).alias("line"), sentence.alias("text")))
-    return F.when(F.contains(sentence, F.lit("\n")), F.array_union(alone, wrapped)).otherwise(whole)
+    return F.when(count > 1, F.array_union(alone, wrapped)).otherwise(alone)
 
 
 def licence_sentences(docs: DataFrame, sentences: dict[str, str]) -> DataFrame:
@@ -120,16 +119,20 @@ def licence_sentences(docs: DataFrame, sentences: dict[str, str]) -> DataFrame:
         list(sentences.items()), "sentence_id string, sentence string"
     )
     # Only sentences of a known length can match; this spares normalising the others.
-    shortest = min(map(len, sentences.values()))
+    lengths = [len(sentence) for sentence in sentences.values()]
     return (
         docs.select("doc_id", F.posexplode(F.split("text", SENTENCE_END)).alias("position", "raw"))
-        .where(F.length("raw") >= shortest)
-        .select("doc_id", "position", F.explode(line_readings(F.col("raw"))).alias("reading"))
-        .where(F.length("reading.text") >= shortest)
+        .where(F.length("raw") >= min(lengths))
+        .select("doc_id", "position", word_lines(F.col("raw")).alias("lines"))
+        .select(
+            "doc_id",
+            "position",
+            F.explode(line_readings(F.col("lines"), max(lengths))).alias("reading"),
+        )
         .select(
             "doc_id",
             F.struct("position", "reading.line").alias("position"),
-            normalised(F.col("reading.text")).alias("sentence"),
+            F.col("reading.text").alias("sentence"),
         )
         .join(F.broadcast(known), "sentence")
         .select("doc_id", "position", "sentence_id")

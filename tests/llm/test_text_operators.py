@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -161,3 +162,22 @@ def test_bsd_notices_with_any_holder(spark):
     holders = ["the copyright holder", "Example Inc.", "Example University", "the Example Project,"]
     texts = [BSD, *(BSD + NAMES.format(holder=holder) for holder in holders)]
     assert licences_of(spark, texts) == [["BSD-2-Clause"], *[["BSD-3-Clause"]] * 4]
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+and associated documentation files (the "Software"), to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software."""
+
+
+def test_notices_in_narrow_columns(spark):
+    texts = []
+    for width in (100, 30, 14, 1):
+        grant, notice = (textwrap.wrap(part, width, break_long_words=False) for part in MIT.split("\n\n"))
+        texts.append("\n".join(["A made-up title", *grant, "", *notice]))
+        texts.append("\n".join(f"# {line:{width}} #\n#" for line in ["A made-up title", *grant, *notice]))
+    assert licences_of(spark, texts) == [["MIT"]] * len(texts)
