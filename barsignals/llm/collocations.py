@@ -40,7 +40,7 @@ SLICE_CHARS = 1_000_000
 COUNTED_BYTES = 8 << 20
 
 #: Text for each bucket in which counts of a language are merged.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 1 << 20
 
 _TEXT_END = 0xFF  # no byte of UTF-8
 _NORMAL = bytes.maketrans(
@@ -126,22 +126,23 @@ def _packed(chunks: pa.Table, longest: int, buckets: int) -> Iterator[pa.RecordB
     langs = chunks.column("lang").combine_chunks().dictionary_encode()
     codes = langs.indices.to_numpy()
     for code, lang in enumerate(langs.dictionary.to_pylist()):
-        mine = chunks.filter(pa.array(codes == code))
-        for phrases, counts, hashes in phrase_counts(mine, longest):
+        of_lang = chunks.filter(pa.array(codes == code))
+        for data, begin, end, counts, hashes in phrase_counts(of_lang, longest):
             bucket = (hashes % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             edges = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist()
-            packed = [
-                (int(bucket[order[a]]), b"".join([phrases[i] for i in order[a:b].tolist()]), counts[order[a:b]].tobytes())
-                for a, b in zip(edges, [*edges[1:], len(order)], strict=True)
-            ]
-            bucket, phrases, counts = zip(*packed, strict=True) if packed else ((), (), ())
+            phrases, packed = [], []
+            for a, b in zip(edges, [*edges[1:], len(order)], strict=True):
+                mine = order[a:b]
+                places = zip(begin[mine].tolist(), end[mine].tolist(), strict=True)
+                phrases.append(b"\n".join([*(data[i:j] for i, j in places), b""]))
+                packed.append(counts[mine].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([lang] * len(packed), pa.string()),
-                    pa.array(bucket, pa.int64()),
+                    pa.array(bucket[order[edges]]),
                     pa.array(phrases, pa.binary()),
-                    pa.array(counts, pa.binary()),
+                    pa.array(packed, pa.binary()),
                 ],
                 ["lang", "bucket", "phrases", "counts"],
             )
@@ -149,8 +150,8 @@ def _packed(chunks: pa.Table, longest: int, buckets: int) -> Iterator[pa.RecordB
 
 def phrase_counts(
     chunks: pa.Table, longest: int
-) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
-    """For each length: distinct phrases with a line end after each, their counts and hashes.
+) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: distinct phrases as begins and ends in a text, their counts and hashes.
 
     The empty phrase, which comes first, occurs once for each word.
     """
@@ -159,7 +160,8 @@ def phrase_counts(
     text = words.text_of
     start = np.flatnonzero(np.arange(len(text)) - words.first[text] < own[text])
     times = times[text]
-    yield [b"\n"], np.array([times[start].sum()], np.int64), np.zeros(1, np.uint64)
+    none = np.zeros(1, np.int64)
+    yield b"", none, none, np.array([times[start].sum()], np.int64), none.view(np.uint64)
     hashes = hash_words(words)
     word = pd.factorize(hashes)[0].astype(np.int64)
     known = int(word.max(initial=0)) + 1
@@ -178,9 +180,8 @@ def phrase_counts(
         example[phrase[::-1]] = np.arange(len(phrase))[::-1]
         used = np.flatnonzero(counts)
         example = example[used]
-        begin, end = words.begin[start[example]].tolist(), words.end[start[example] + length - 1].tolist()
-        found = [words.data[a:b] + b"\n" for a, b in zip(begin, end, strict=True)]
-        yield found, counts[used], mix(hashed[example])
+        begin, end = words.begin[start[example]], words.end[start[example] + length - 1]
+        yield words.data, begin, end, counts[used], mix(hashed[example])
 
 
 def _merge(least: int):
