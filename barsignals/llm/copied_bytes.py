@@ -32,12 +32,12 @@ from pyspark.sql import functions as F
 from barsignals.llm.linkage import whole_groups
 from barsignals.llm.suffix_columns import SuffixColumns
 from barsignals.llm.word_hashes import inner_windows, mix, small_batches, text_slices
-from barsignals.llm.work_tables import WorkTables
+from barsignals.llm.work_tables import WorkTables, shuffle_files_freed
 
 WINDOW = 50
 
-#: Bytes of an anchor: 16 for windows of 32 bytes or more, else 8.
-GRAM = 16
+#: Bytes of an anchor: 24 for windows of 48 bytes or more, else 8.
+GRAM = 24
 
 SLICE_BYTES = 200_000
 
@@ -110,7 +110,9 @@ def find_pieces(texts: list[bytes], window: int, buckets: int) -> Columns:
     for shift in range(8):
         eights[shift::8] = np.frombuffer(data, "<u8", (len(data) - shift) // 8, shift)
     gram = GRAM if window >= 2 * GRAM else 8
-    hashes = mix(mix(eights[:-8]) + eights[8:]) if gram == GRAM else mix(eights)
+    hashes = mix(eights)
+    for more in range(8, gram, 8):
+        hashes = mix(hashes[:-8] + eights[more:])
     first = np.cumsum([0, *map(len, texts)])
     starts = inner_windows(first, window)
     low = np.uint64(0xFFFFFFFF)
@@ -388,7 +390,7 @@ def remove_copied_bytes(spark: SparkSession, docs: DataFrame, window: int = WIND
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     crowd = max(CROWD, size // 10_000_000)  # so that at most about a million anchors are crowded
-    with WorkTables(spark, "copied-bytes") as work:
+    with WorkTables(spark, "copied-bytes") as work, shuffle_files_freed(spark):
         asked = texts.mapInArrow(_ask(window, buckets), _schema(PIECES))
         shared = work.save(_together(asked).mapInArrow(_answer(buckets, crowd), _schema(SHARED)), "shared")
         crowded = [np.frombuffer(row.anchor, "<u8") for row in shared.where("bucket = -1").collect()]

@@ -89,7 +89,7 @@ class SuffixColumns:
     def _insert(self, column: np.ndarray) -> None:
         """Insert each string's next longer suffix; ``column`` is what stands before those."""
         place, common, changed = self._places()
-        which = np.argsort(place[0])
+        which = np.argsort(place[0], kind="stable")
         place, string = place[0][which], self.string[place[1][which]]
         symbol = column[string]
         before = place - np.arange(len(place))
