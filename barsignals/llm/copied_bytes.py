@@ -26,6 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ NO_ID = -(1 << 63)
 
 Columns = dict[str, np.ndarray]
 
-TEXT = {"doc": "<i8", "key": "<i8"}
+TEXT = {"doc": "<i8", "key": "<i4"}
 PIECES = TEXT | {"anchor": "<u4", "start": "<u4", "windows": "<u2"}
 SHARED = TEXT | {"anchor": "<u8", "start": "<u4", "windows": "<u2"}
 PLACES = TEXT | {"start": "<u4", "piece": "<u4"}
@@ -75,7 +76,7 @@ def _pick(columns: Columns, which: np.ndarray) -> Columns:
 
 def _dealt(bucket: np.ndarray, columns: Columns, kinds: dict[str, str]) -> pa.RecordBatch:
     """One row for each bucket, with its part of each column as bytes."""
-    order = np.argsort(bucket, kind="stable")
+    order = np.lexsort((columns["doc"], bucket))
     bucket = bucket[order]
     edges = np.flatnonzero(np.diff(bucket, prepend=-2)) if len(bucket) else order
     ends = np.append(edges[1:], len(bucket))
@@ -96,7 +97,7 @@ def _met(group: pa.Table, kinds: dict[str, str]) -> Columns:
 
 
 def _shard(columns: Columns, shards: int) -> np.ndarray:
-    mixed = mix(columns["doc"].view(np.uint64) ^ columns["key"].view(np.uint64))
+    mixed = mix((columns["doc"] ^ columns["key"]).view(np.uint64))
     return (mixed % np.uint64(shards)).astype(np.int64)
 
 
@@ -273,13 +274,14 @@ def _send(window: int, buckets: int, crowded: np.ndarray):
             yield settle(_join(held), pieces)
 
     def settle(places: Columns, pieces: list[bytes]) -> pa.RecordBatch:
+        pack = zstandard.ZstdCompressor(1).compress
         distinct = pa.array(pieces, pa.binary()).dictionary_encode()
         piece, texts = distinct.indices.to_numpy(), distinct.dictionary.to_pylist()
         first = _least(places["doc"], piece, len(texts))
         known = places["doc"] > first[piece]
         places["piece"] = np.where(known, places["windows"], piece)
         bucket = np.where(known, -1 - places["bucket"], places["bucket"])
-        order = np.argsort(bucket, kind="stable")
+        order = np.lexsort((places["doc"], bucket))
         places, bucket = _pick(places, order), bucket[order]
         edges = _runs(bucket)
         sent = _dealt(bucket, places, PLACES)
@@ -287,7 +289,7 @@ def _send(window: int, buckets: int, crowded: np.ndarray):
         for a, b in zip(edges, np.append(edges[1:], len(bucket)), strict=True):
             used, number = np.unique(places["piece"][a:b], return_inverse=True)
             mine = [texts[i] for i in used.tolist()] if bucket[a] >= 0 else []
-            blobs.append(b"".join(mine))
+            blobs.append(pack(b"".join(mine)))
             sizes.append(np.array(list(map(len, mine)), "<u2").tobytes())
             number = number if bucket[a] >= 0 else places["piece"][a:b]
             numbers.append(number.astype("<u4").tobytes())
@@ -321,6 +323,7 @@ def _match(window: int, shards: int):
             *(group.column(name).to_pylist() for name in ("sizes", "texts", "piece")), strict=True
         ):
             ends = np.cumsum(np.frombuffer(sizes, "<u2"), dtype=np.int64).tolist()
+            blob = zstandard.decompress(blob)
             shifts.append(np.full(len(numbers) // 4, len(texts)))
             texts += [blob[a:b] for a, b in zip([0, *ends], ends, strict=False)]
         distinct = pa.array(texts, pa.binary()).dictionary_encode()
@@ -384,7 +387,7 @@ def remove_copied_bytes(spark: SparkSession, docs: DataFrame, window: int = WIND
         raise ValueError(f"a window has 8 to 254 bytes, not {window}")
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-        F.xxhash64("text").alias("key"),
+        F.hash("text").alias("key"),
         F.col("text").cast("binary").alias("text"),
     )
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -396,7 +399,7 @@ def remove_copied_bytes(spark: SparkSession, docs: DataFrame, window: int = WIND
         crowded = [np.frombuffer(row.anchor, "<u8") for row in shared.where("bucket = -1").collect()]
         crowded = np.concatenate([np.zeros(0, np.uint64), *crowded])
         pieces = _together(shared.where("bucket >= 0")).mapInArrow(
-            _by_text(SHARED), "doc long, key long, anchor binary, start binary, windows binary"
+            _by_text(SHARED), "doc long, key int, anchor binary, start binary, windows binary"
         )
         sent = texts.join(pieces, ["doc", "key"]).mapInArrow(
             _send(window, buckets, crowded), _schema(PLACES, "sizes", "texts")
@@ -404,7 +407,7 @@ def remove_copied_bytes(spark: SparkSession, docs: DataFrame, window: int = WIND
         removed = work.save(_together(sent).mapInArrow(_match(window, buckets), _schema(REMOVED)), "removed")
         work.drop("shared")
         runs = _together(removed).mapInArrow(
-            _by_text(REMOVED), "doc long, key long, start binary, windows binary"
+            _by_text(REMOVED), "doc long, key int, start binary, windows binary"
         )
         kept = work.keep(
             texts.join(runs, ["doc", "key"], "left").mapInArrow(

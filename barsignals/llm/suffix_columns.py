@@ -3,7 +3,7 @@
 ``SuffixColumns`` holds the Burrows-Wheeler transform of a collection and the common
 prefix of each two neighbouring suffixes. Every round takes one more symbol of each
 string, from the last to the first, and inserts the suffixes that begin with it. Both
-columns lie in scratch files that a round reads and writes from front to back, so
+lie side by side in a scratch file that a round reads and writes from front to back, so
 memory holds one block of them and a few numbers for each string.
 """
 
@@ -13,37 +13,44 @@ import tempfile
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-BLOCK = 1 << 18
+#: Suffixes that are looked at together.
+BLOCK = 1 << 17
 
-#: Bytes of a column that stay in memory before its file is used.
+#: Bytes that stay in memory before a file is used.
 MEMORY_BYTES = 32 << 20
 
 #: Common prefixes are counted up to here.
 LONGEST = 254
 
 
-class Column:
-    """One byte for each suffix, in a scratch file of the task that goes when it is closed."""
+class SuffixFile:
+    """A row for each suffix: the symbol before it, and above that its common prefix times 256.
 
-    def __init__(self, blocks: Iterable[np.ndarray] = ()):
+    The file is scratch space of one task and goes when it is closed.
+    """
+
+    def __init__(self, blocks: Iterable[np.ndarray]):
         self.file = tempfile.SpooledTemporaryFile(MEMORY_BYTES)
         for block in blocks:
-            self.file.write(block.tobytes())
+            self.file.write(block.astype("<u2").tobytes())
 
     def __iter__(self) -> Iterator[np.ndarray]:
         self.file.seek(0)
-        while data := self.file.read(BLOCK):
-            yield np.frombuffer(data, np.uint8)
+        while data := self.file.read(2 * BLOCK):
+            yield np.frombuffer(data, "<u2")
 
-    def replace(self, blocks: Iterable[np.ndarray]) -> None:
-        """Write the column anew while ``blocks`` still reads the old one."""
-        new = Column(blocks)
+    def rewrite(self, blocks: Iterable[np.ndarray]) -> None:
+        """Write the file anew while ``blocks`` still reads the old one."""
+        new = SuffixFile(blocks)
         self.file.close()
         self.file = new.file
 
-    def whole(self) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.uint8), *self])
+
+def _stable_order(symbols: np.ndarray) -> np.ndarray:
+    return pc.array_sort_indices(pa.array(symbols)).to_numpy().view(np.int64)
 
 
 def _least_between(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -62,16 +69,14 @@ def _least_between(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np
 class SuffixColumns:
     """All suffixes of ``strings`` in order. No string holds the byte 0xFF.
 
-    ``symbols`` is the byte before each suffix plus one, or 0 where a string begins.
-    ``common`` is how many bytes a suffix shares with the one before it.
+    A symbol is the byte before a suffix plus one, or 0 where a string begins. The common
+    prefix is how many bytes a suffix shares with the one before it.
     """
 
     def __init__(self, strings: list[bytes]):
         self.lengths = np.array([len(string) for string in strings], np.int64)
         self.text = self._columns(strings)
-        count = len(strings)
-        self.symbols = Column([self.text[0]])
-        self.common = Column([np.zeros(count, np.uint8)])
+        self.rows = SuffixFile([self.text[0]])
         self.held = np.bincount(self.text[0], minlength=256)
         self.at = self.string = np.flatnonzero(self.text[0])
         for column in range(1, len(self.text)):
@@ -93,8 +98,8 @@ class SuffixColumns:
         place, string = place[0][which], self.string[place[1][which]]
         symbol = column[string]
         before = place - np.arange(len(place))
-        self.symbols.replace(self._merged(self.symbols, before, symbol))
-        self.common.replace(self._updated(self._merged(self.common, before, common[which]), changed))
+        new = symbol | common[which].astype(np.uint16) << 8
+        self.rows.rewrite(self._updated(self._merged(before, new), changed))
         self.held += np.bincount(symbol, minlength=256)
         more = symbol > 0
         self.at, self.string = place[more], string[more]
@@ -110,12 +115,13 @@ class SuffixColumns:
         least = np.full(256, -1, np.int16)  # since the symbol's last place, or -1 before its first
         fresh = np.zeros(256, bool)
         new, changed, offset, done = [], [], 0, 0
-        for symbols, common in zip(self.symbols, self.common, strict=True):
+        for rows in self.rows:
+            symbols, common = rows.astype(np.uint8), (rows >> 8).astype(np.uint8)
             stop = np.searchsorted(self.at, offset + len(symbols))
             inserted = self.at[done:stop] - offset
             is_new = np.zeros(len(symbols), bool)
             is_new[inserted] = True
-            order = np.argsort(symbols, kind="stable")
+            order = _stable_order(symbols)
             counts = np.bincount(symbols, minlength=256)
             first = np.cumsum(counts) - counts
             present = np.flatnonzero(counts)
@@ -155,11 +161,10 @@ class SuffixColumns:
         changes = tuple(np.concatenate(part) for part in zip(*changed, strict=True))
         return (places, strings), shared, changes
 
-    @staticmethod
-    def _merged(column: Column, before: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
-        """``column`` with each of ``values`` put in front of the old place ``before``."""
+    def _merged(self, before: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows with each of ``values`` put in front of the old place ``before``."""
         offset, done = 0, 0
-        for block in column:
+        for block in self.rows:
             stop = np.searchsorted(before, offset + len(block))
             yield np.insert(block, before[done:stop] - offset, values[done:stop])
             offset, done = offset + len(block), stop
@@ -167,24 +172,30 @@ class SuffixColumns:
 
     @staticmethod
     def _updated(blocks: Iterator[np.ndarray], changed: tuple[np.ndarray, np.ndarray]):
+        """``blocks`` with new common prefixes at some places."""
         order = np.argsort(changed[0])
         places, values = changed[0][order], changed[1][order]
         offset, done = 0, 0
         for block in blocks:
             stop = np.searchsorted(places, offset + len(block))
-            block = block.copy()
-            block[places[done:stop] - offset] = values[done:stop]
+            mine = places[done:stop] - offset
+            block[mine] = (block[mine] & 0xFF) | values[done:stop].astype(np.uint16) << 8
             yield block
             offset, done = offset + len(block), stop
 
+    def common_prefixes(self) -> np.ndarray:
+        """What each suffix shares with the one before it."""
+        return np.concatenate([np.zeros(0, np.uint16), *self.rows]) >> 8
+
     def least_of_equals(self, length: int, values: np.ndarray) -> np.ndarray:
         """For each place of each string: the least value of all strings with the same ``length`` bytes.
 
         One row for each string. Places at which fewer bytes are left hold the largest number.
         """
         nothing = np.iinfo(np.int64).max
-        symbols = self.symbols.whole()
-        order = np.argsort(symbols, kind="stable")
+        rows = np.concatenate([np.zeros(0, np.uint16), *self.rows])
+        symbols, common = rows.astype(np.uint8), rows >> 8
+        order = _stable_order(symbols)
         ends = int(self.held[0])
         longer = np.zeros(len(symbols), np.int64)
         longer[order[ends:]] = np.arange(len(symbols) - ends) + len(self.lengths)
@@ -197,7 +208,7 @@ class SuffixColumns:
             if taken >= length:
                 of[at[left]] = values[left]
                 places.append(at)
-        run = np.cumsum(self.common.whole() < length) - 1
+        run = np.cumsum(common < length) - 1
         least = np.minimum.reduceat(of, np.flatnonzero(np.diff(run, prepend=-1)))
         found = np.full((len(self.lengths), max(len(places), 1)), nothing)
         for more, at in enumerate(places):

@@ -76,7 +76,7 @@ def test_suffixes_are_sorted_and_share_what_they_say(monkeypatch, block):
             same = [a == b for a, b in zip(one, two)]
             common.append((same + [False]).index(False))
         columns = SuffixColumns(strings)
-        assert columns.common.whole().tolist() == common
+        assert columns.common_prefixes().tolist() == common
         values = np.array([picks.randrange(50) for _ in strings])
         least = columns.least_of_equals(3, values)
         for i, string in enumerate(strings):
