@@ -9,7 +9,8 @@ input, not on what is left.
    Only anchors that two documents hold go on.
 2. The distinct pieces of a bucket of anchors form a collection. ``SuffixColumns`` sorts all
    of its suffixes column by column. Neighbours that share ``window`` bytes hold the same
-   window, and the smallest id among them tells which documents lose it.
+   window, and the smallest id among them tells which documents lose it. A piece that is
+   alone on its anchor stays out of the collection, as no other can hold its windows.
 
 A passage in a third of all documents meets once for each batch of documents, since later
 copies within a batch are settled there. Anchors on which very many differing pieces meet
@@ -256,16 +257,17 @@ def _send(window: int, buckets: int, crowded: np.ndarray):
                     many = windows[alone]
                     inside = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
                     single = np.repeat(start[alone], many) + inside
-                    dealt = [zlib.crc32(text[at : at + window]) % buckets for at in single.tolist()]
+                    dealt = np.array([zlib.crc32(text[at : at + window]) for at in single.tolist()])
                     start = np.append(start[~alone], single)
                     windows = np.append(windows[~alone], np.ones_like(single))
-                    bucket = np.append(bucket[~alone], dealt).astype(np.int64)
+                    bucket = np.append(bucket[~alone], dealt % buckets).astype(np.int64)
+                    anchor = np.append(anchor[~alone], dealt.astype(np.uint64))
                 ends = start + windows + (window - 1)
                 pieces += [text[a:b] for a, b in zip(start.tolist(), ends.tolist(), strict=True)]
                 size += int((ends - start).sum())
                 held.append({
                     "doc": np.full(len(start), doc), "key": np.full(len(start), key),
-                    "start": start, "windows": windows, "bucket": bucket,
+                    "start": start, "windows": windows, "bucket": bucket, "anchor": anchor,
                 })
                 if size > HELD_BYTES:
                     yield settle(_join(held), pieces)
@@ -278,6 +280,8 @@ def _send(window: int, buckets: int, crowded: np.ndarray):
         distinct = pa.array(pieces, pa.binary()).dictionary_encode()
         piece, texts = distinct.indices.to_numpy(), distinct.dictionary.to_pylist()
         first = _least(places["doc"], piece, len(texts))
+        anchors = np.zeros(len(texts), "<u4")
+        anchors[piece] = places["anchor"] & np.uint64(0xFFFFFFFF)
         known = places["doc"] > first[piece]
         places["piece"] = np.where(known, places["windows"], piece)
         bucket = np.where(known, -1 - places["bucket"], places["bucket"])
@@ -285,16 +289,17 @@ def _send(window: int, buckets: int, crowded: np.ndarray):
         places, bucket = _pick(places, order), bucket[order]
         edges = _runs(bucket)
         sent = _dealt(bucket, places, PLACES)
-        blobs, sizes, numbers = [], [], []
+        blobs, sizes, hashes, numbers = [], [], [], []
         for a, b in zip(edges, np.append(edges[1:], len(bucket)), strict=True):
             used, number = np.unique(places["piece"][a:b], return_inverse=True)
             mine = [texts[i] for i in used.tolist()] if bucket[a] >= 0 else []
             blobs.append(pack(b"".join(mine)))
             sizes.append(np.array(list(map(len, mine)), "<u2").tobytes())
+            hashes.append(anchors[used].tobytes() if bucket[a] >= 0 else b"")
             number = number if bucket[a] >= 0 else places["piece"][a:b]
             numbers.append(number.astype("<u4").tobytes())
-        columns = [*sent.columns[:-1], *(pa.array(part, pa.binary()) for part in (numbers, sizes, blobs))]
-        return pa.RecordBatch.from_arrays(columns, ["bucket", *PLACES, "sizes", "texts"])
+        columns = [*sent.columns[:-1], *(pa.array(part, pa.binary()) for part in (numbers, sizes, hashes, blobs))]
+        return pa.RecordBatch.from_arrays(columns, ["bucket", *PLACES, "sizes", "anchors", "texts"])
 
     return send
 
@@ -305,6 +310,25 @@ def _least(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
     return least
 
 
+def first_holders(
+    texts: list[bytes], anchors: np.ndarray, first: np.ndarray, window: int
+) -> np.ndarray:
+    """The smallest id that holds each window of each of ``texts``; one row for each text.
+
+    ``first`` is the smallest id that holds a whole text. Places without a window hold
+    the largest number.
+    """
+    windows = np.array([len(text) - window + 1 for text in texts])
+    holders = np.repeat(first[:, None], windows.max(initial=1), axis=1)
+    holders[np.arange(holders.shape[1]) >= windows[:, None]] = np.iinfo(np.int64).max
+    _, anchor, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+    met = np.flatnonzero(counts[anchor] > 1)
+    if len(met):
+        found = SuffixColumns([texts[i] for i in met.tolist()]).least_of_equals(window, first[met])
+        holders[met, : found.shape[1]] = found
+    return holders
+
+
 def _match(window: int, shards: int):
     """Windows that go, as runs, from the sorted suffixes of each bucket; dealt out by document."""
 
@@ -330,7 +354,9 @@ def _match(window: int, shards: int):
         piece = distinct.indices.to_numpy()[places["piece"] + np.concatenate(shifts)]
         texts = distinct.dictionary.to_pylist()
         first = _least(places["doc"], piece, len(texts))
-        holders = SuffixColumns(texts).least_of_equals(window, first)
+        anchors = np.zeros(len(texts), np.uint32)
+        anchors[distinct.indices.to_numpy()] = _met(group, {"anchors": "<u4"})["anchors"]
+        holders = first_holders(texts, anchors, first, window)
         runs = []
         for begin in range(0, len(piece), 100_000):
             part = slice(begin, begin + 100_000)
@@ -385,9 +411,10 @@ def remove_copied_bytes(spark: SparkSession, docs: DataFrame, window: int = WIND
     """
     if not 8 <= window <= 254:
         raise ValueError(f"a window has 8 to 254 bytes, not {window}")
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-        F.hash("text").alias("key"),
+        (F.lit(0) if repeated.isEmpty() else F.hash("text")).alias("key"),
         F.col("text").cast("binary").alias("text"),
     )
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -402,7 +429,7 @@ def remove_copied_bytes(spark: SparkSession, docs: DataFrame, window: int = WIND
             _by_text(SHARED), "doc long, key int, anchor binary, start binary, windows binary"
         )
         sent = texts.join(pieces, ["doc", "key"]).mapInArrow(
-            _send(window, buckets, crowded), _schema(PLACES, "sizes", "texts")
+            _send(window, buckets, crowded), _schema(PLACES, "sizes", "anchors", "texts")
         )
         removed = work.save(_together(sent).mapInArrow(_match(window, buckets), _schema(REMOVED)), "removed")
         work.drop("shared")
