@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from barsignals import schemas, session
 from barsignals.functions import signals as S
 from barsignals.operators import refresh as R
+from barsignals.operators import restatements
 from barsignals.operators import universe as U
 from barsignals.operators.bars import (
     current_bars,
@@ -189,6 +190,23 @@ def rebuild_store(
     return read_parquet_store(spark, store_dir)
 
 
+def repair_restated_prices(
+    spark: SparkSession, feed: DataFrame, out_dir: str, n: int = DEFAULT_N, m: int = DEFAULT_M
+) -> DataFrame:
+    """Bring every stock's whole history to the vendor's newest price basis.
+
+    Writes the restatements found under ``out_dir/restatements`` and the repaired
+    bars with K, D and J under ``out_dir/history``; returns the latter.
+    """
+    found_dir, history_dir = f"{out_dir}/restatements", f"{out_dir}/history"
+    with session.materialized(spark, restatements.price_versions(feed), "price-versions") as versions:
+        restatements.restatements(versions).write.mode("overwrite").parquet(found_dir)
+        found = spark.read.parquet(found_dir)
+        repaired = restatements.repaired_history(versions, found, n, m)
+        repaired.write.mode("overwrite").parquet(history_dir)
+    return spark.read.schema(repaired.schema).parquet(history_dir)
+
+
 def with_report_line(signals: DataFrame) -> DataFrame:
     """Add the report line to actionable signal rows."""
     return signals.withColumn(

@@ -16,7 +16,7 @@ from barsignals import session
 from barsignals.functions import signals as S
 from barsignals.operators import analytics as A
 from barsignals.operators import indicators as I
-from barsignals.operators import strategy
+from barsignals.operators import point_in_time, strategy
 from barsignals.operators.bars import bar_projection as project_bars
 from barsignals.operators.bars import clean_prices, current_bars, feed_bars, stored_bars
 from barsignals.operators.signals import (
@@ -326,3 +326,19 @@ def kdj_param_tuning(
 def weekly_confirmed_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every daily signal checked against the indicator on weeks finished before it."""
     return strategy.weekly_confirmation(_bars(spark, tables_dir))
+
+
+def restated_price_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stock's history on the vendor's newest price basis, with K, D and J."""
+    out_dir = session.new_run_dir(spark, "restated-prices")
+    return jobs.repair_restated_prices(spark, tables.read_bar_feed(spark, tables_dir), out_dir)
+
+
+def point_in_time_screen(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+) -> DataFrame:
+    """What the screen would have reported on each past day, from the bars landed by then."""
+    return point_in_time.past_screens(tables.read_bar_feed(spark, tables_dir), first, last)
