@@ -7,7 +7,8 @@ counted from the corpus by grouped aggregation: the texts' own posteriors are
 summed per declaration, suffix and host. Host counts are smoothed towards the
 host's domain, and those towards the whole corpus.
 
-A text that random letters explain better than any known language is ``und``.
+A text that random letters explain better than any known language is ``und``. So
+is every text where no labelled document shows what a language looks like.
 
 Odd input: a null or letterless text says nothing, so the other evidence
 decides, and ``und`` results where there is none. Missing declarations, suffixes
@@ -180,9 +181,10 @@ def identify_languages(
         found = _posteriors({lang: weight(lang) for lang in languages})
 
         def best(values: dict[str, Column]) -> Column:
-            return F.greatest(*(
+            pairs = [
                 F.struct(value.alias("p"), F.lit(lang).alias("lang")) for lang, value in values.items()
-            ))
+            ]
+            return F.greatest(*pairs) if len(pairs) > 1 else pairs[0]
 
         alone = best({lang: F.col(_text_column(lang)) for lang in languages})
         return work.keep(

@@ -13,6 +13,8 @@ count as one document. Extra columns are ignored.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,22 @@ SENTENCES = {
     "gpl-redistribute-2": "you can redistribute it and or modify it under the terms of the gnu "
     "general public license as published by the free software foundation either version 2 of the "
     "license or at your option any later version",
+    "lgpl-redistribute-3": "you can redistribute it and or modify it under the terms of the gnu "
+    "lesser general public license as published by the free software foundation either version 3 "
+    "of the license or at your option any later version",
+    "lgpl-redistribute-2-1": "you can redistribute it and or modify it under the terms of the gnu "
+    "lesser general public license as published by the free software foundation either version "
+    "2 1 of the license or at your option any later version",
+    "agpl-redistribute-3": "you can redistribute it and or modify it under the terms of the gnu "
+    "affero general public license as published by the free software foundation either version 3 "
+    "of the license or at your option any later version",
+    "mpl-2-subject": "this source code form is subject to the terms of the mozilla public license v",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose "
+    "with or without fee is hereby granted provided that the above copyright notice and this "
+    "permission notice appear in all copies",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "cc0-dedicated": "to the extent possible under law the author s have dedicated all copyright "
+    "and related and neighboring rights to this software to the public domain worldwide",
     "cc-by-nc-4": "licensed under cc by nc 4 0",
     "cc-by-4": "licensed under cc by 4 0",
     "cc-by-sa-4": "licensed under cc by sa 4 0",
@@ -67,12 +85,28 @@ RULES = [
     ("GPL-3.0-only", ["gpl-3-licensed"]),
     ("GPL-3.0-or-later", ["gpl-redistribute-3"]),
     ("GPL-2.0-or-later", ["gpl-redistribute-2"]),
+    ("LGPL-3.0-or-later", ["lgpl-redistribute-3"]),
+    ("LGPL-2.1-or-later", ["lgpl-redistribute-2-1"]),
+    ("AGPL-3.0-or-later", ["agpl-redistribute-3"]),
+    ("MPL-2.0", ["mpl-2-subject"]),
+    ("ISC", ["isc-grant"]),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0-dedicated"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("Proprietary", ["all-rights"]),
 ]
 
+#: A licence that counts only where a text names no other: "All rights reserved" heads most notices.
+ONLY_ALONE = "Proprietary"
+
+#: Each licence may also be named by its identifier, as in "SPDX-License-Identifier: MIT".
+for _licence in {licence for licence, _ in RULES} - {ONLY_ALONE}:
+    _words = " ".join(re.findall("[a-z]+|[0-9]+", _licence.lower()))
+    SENTENCES[f"spdx-{_licence}"] = f"spdx license identifier {_words}"
+    RULES.append((_licence, [f"spdx-{_licence}"]))
+
 #: What stands between two words, such as line breaks and comment signs.
 GAP = r"[^\p{L}\p{N}]+"
 
@@ -80,9 +114,9 @@ GAP = r"[^\p{L}\p{N}]+"
 CLAUSES = ["you can redistribute it", "nor the names of its contributors"]
 
 #: A blank line, the white space after a sentence's end, or the place before one of ``CLAUSES``.
-#: The GPL notice goes on after "Free Software Foundation;".
+#: The GPL notice goes on after "Free Software Foundation;", and a licence follows "Identifier:".
 SENTENCE_END = (
-    rf"(?i)(?<=[.!?:;])(?!(?<=foundation[:;]){GAP}either{GAP}version)\s+|\n\s*\n"
+    rf"(?i)(?<=[.!?:;])(?!(?<=foundation[:;]){GAP}either{GAP}version)(?<!identifier:)\s+|\n\s*\n"
     rf"|(?<![\p{{L}}\p{{N}}])(?={'|'.join(clause.replace(' ', GAP) for clause in CLAUSES)})"
 )
 
@@ -147,7 +181,9 @@ def match_rules(sequences: DataFrame, rules: list[tuple[str, list[str]]]) -> Dat
         wanted = F.lit("|" + "||".join(ids) + "|")
         found.append(F.when(F.contains(rest, wanted), F.lit(licence)))
         rest = F.replace(rest, wanted, F.lit("/"))
-    return sequences.withColumn("licences", F.array_distinct(F.array_compact(F.array(*found))))
+    licences = F.array_distinct(F.array_compact(F.array(*found)))
+    others = F.array_remove(licences, ONLY_ALONE)
+    return sequences.withColumn("licences", F.when(F.size(others) > 0, others).otherwise(licences))
 
 
 def find_licences(

@@ -95,7 +95,7 @@ def document_lengths(index: DataFrame) -> DataFrame:
 
 
 def rarest_terms(index: DataFrame, phrases: DataFrame, lists: int) -> DataFrame:
-    """(phrase_id, term, offset, n_lists): each phrase's ``lists`` rarest words by postings."""
+    """(phrase_id, term, offset, rank, n_lists): each phrase's ``lists`` rarest words by postings."""
     counts = index.groupBy("term").agg(F.count("*").alias("postings"))
     by_rarity = Window.partitionBy("phrase_id").orderBy("postings", "offset")
     return (
@@ -106,7 +106,7 @@ def rarest_terms(index: DataFrame, phrases: DataFrame, lists: int) -> DataFrame:
         .fillna(0, ["postings"])
         .withColumn("rank", F.row_number().over(by_rarity))
         .where(F.col("rank") <= lists)
-        .select("phrase_id", "term", "offset", F.least("size", F.lit(lists)).alias("n_lists"))
+        .select("phrase_id", "term", "offset", "rank", F.least("size", F.lit(lists)).alias("n_lists"))
     )
 
 
@@ -116,10 +116,10 @@ def intersect_lists(index: DataFrame, lead: DataFrame) -> DataFrame:
     return (
         index.select("term", "doc_id", "position")
         .join(broadcast_if_small(lead, BROADCAST_ROWS), "term")
-        .select("doc_id", "phrase_id", start.alias("start"), "offset", "n_lists")
+        .select("doc_id", "phrase_id", start.alias("start"), "rank", "n_lists")
         .where(F.col("start") >= 0)
         .groupBy("doc_id", "phrase_id", "start")
-        .agg(F.expr("bit_or(shiftleft(1L, offset))").alias("seen"), F.max("n_lists").alias("n_lists"))
+        .agg(F.expr("bit_or(shiftleft(1L, rank))").alias("seen"), F.max("n_lists").alias("n_lists"))
         .where(F.bit_count("seen") == F.col("n_lists"))
         .select("doc_id", "phrase_id", "start")
     )
@@ -153,8 +153,7 @@ def phrase_matches(
 ) -> tuple[DataFrame, DataFrame]:
     """Exact matches (doc_id, start, phrase) and the saved index they came from.
 
-    ``lists`` position lists are intersected before the text is consulted; a
-    phrase may have up to 64 words.
+    ``lists`` position lists, 63 at most, are intersected before the text is consulted.
     """
     index = work.save(build_index(docs, phrases), "postings")
     lead = work.save(rarest_terms(index, phrases, lists), "lead")

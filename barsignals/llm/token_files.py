@@ -27,7 +27,10 @@ from barsignals.llm.work_tables import WorkTables
 #: Ids after which a task starts its next file.
 FILE_TOKENS = 8_000_000
 
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 4_000_000
+
+#: Words whose ids a worker remembers; about 100 MB.
+MOST_REMEMBERED = 500_000
 
 FILES = "path string, first_doc long, n_docs long, n_tokens long"
 
@@ -45,7 +48,7 @@ def _word_memory(definition: str) -> WordMemory:
         found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [array("I", word.ids).tobytes() for word in found]
 
-    return WordMemory(encode)
+    return WordMemory(encode, MOST_REMEMBERED)
 
 
 def write_token_files(

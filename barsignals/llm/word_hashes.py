@@ -7,6 +7,7 @@ batch or the position, so tasks on different machines agree on them.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -117,13 +118,17 @@ def inner_windows(first: np.ndarray, size: int) -> np.ndarray:
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``batches`` in pieces of at most ``SMALL_BATCH`` rows.
 
-    Spark keeps workers for later tasks, so memory that Arrow no longer uses is
-    given back at the end.
+    Spark keeps workers for later tasks, so memory that is no longer used is given
+    back at the end.
     """
     for batch in batches:
         for begin in range(0, batch.num_rows, SMALL_BATCH):
             yield batch.slice(begin, SMALL_BATCH)
+    batch = None
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
 
 
 def text_slices(texts: list[str | None], most_chars: int) -> Iterator[slice]:

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from barsignals.session import new_run_dir, remove_own_folder
 
 
+#: Results that operators have written and left to their callers, in this process.
+_kept: list[str] = []
+
+
 class WorkTables:
     """Tables that one operator run writes; a lost executor re-reads them instead of recomputing.
 
@@ -28,7 +32,9 @@ class WorkTables:
         return self._write(df, f"{self.root}/{name}")
 
     def keep(self, df: DataFrame) -> DataFrame:
-        return self._write(df, new_run_dir(self.spark, f"{self.label}-result"))
+        path = new_run_dir(self.spark, f"{self.label}-result")
+        _kept.append(path)
+        return self._write(df, path)
 
     def folder(self, name: str) -> str:
         """A path of this run for files that tasks write themselves."""
@@ -50,6 +56,19 @@ class WorkTables:
             remove_own_folder(self.spark, self.root)
 
 
+@contextmanager
+def results_removed(spark: SparkSession) -> Iterator[None]:
+    """Removes what operators kept within the block, once it ends without an error.
+
+    For callers that have written all they need from those results.
+    """
+    before = len(_kept)
+    yield
+    for path in _kept[before:]:
+        remove_own_folder(spark, path)
+    del _kept[before:]
+
+
 @contextmanager
 def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark removes a write's shuffle files as soon as it ends.

@@ -12,6 +12,9 @@ import os
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
+
+from pyspark.sql import functions as F
 
 from barsignals.llm.addressable_codes import CodeReader, write_codes
 from barsignals.llm.byte_pairs import SPLIT_PATTERN, encode_and_decode, parse_ranks, read_ranks
@@ -57,7 +60,11 @@ def test_token_files_keep_document_order(spark, tmp_path):
     assert [r.doc_id for r in rows] == list(range(len(TEXTS)))
     sizes = [len(r.ids) // 4 for r in rows]
     assert [r.start for r in rows] == [0, *itertools.accumulate(sizes)][:-1]
-    assert all(np.frombuffer(r.ids, "<u4")[-1] == 2 for r in rows)
+    library = Tokenizer.from_file(tokenizer)
+    library.encode_special_tokens = True
+    for row in rows:
+        expected = library.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids
+        assert np.frombuffer(row.ids, "<u4").tolist() == [*expected, 2]
 
 
 def test_archives_keep_pages_and_link_revisits(spark, tmp_path):
@@ -127,6 +134,28 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert sum(r.language == truth[r.id] for r in rows) >= 0.97 * len(rows)
 
 
+def test_each_kind_of_evidence_can_decide(spark):
+    # Made-up texts: each site's pages are plainly in one language, but for one without letters.
+    english, german = "the cat and the dog sat on the mat " * 3, "der hund und die katze auf der matte " * 3
+    docs = spark.createDataFrame(
+        [(i, text, lang) for i, (text, lang) in enumerate([(english, "en"), (german, "de")] * 5)],
+        "doc_id long, text string, lang string",
+    )
+    columns = ["declared", "suffix", "domain", "host"]
+    rows = []
+    for at, name in enumerate(columns):
+        for lang, text in (("en", english), ("de", german)):
+            shown = [None] * 4
+            shown[at] = f"{name}-{lang}"
+            rows += [(f"{name}-{lang}-{i}", text, *shown) for i in range(40)] + [(f"{name}-{lang}", "123", *shown)]
+    texts = spark.createDataFrame(rows, "id string, text string, " + ", ".join(f"{c} string" for c in columns))
+    found = {r.id: r.language for r in identify_languages(spark, texts, fit_text_model(docs)).collect()}
+    assert all(found[f"{name}-{lang}"] == lang for name in columns for lang in ("en", "de"))
+    unknown = identify_languages(spark, texts, fit_text_model(docs.withColumn("lang", F.lit(None).cast("string"))))
+    assert {r.language for r in unknown.collect()} == {"und"}
+    assert identify_languages(spark, texts.limit(0), fit_text_model(docs)).count() == 0
+
+
 def test_address_lists_as_of_the_fetch(spark):
     day = [dt.datetime(2024, 1, n) for n in range(1, 10)]
     changes = [("spam", "Bad.example", day[1], True), ("spam", "bad.example", day[4], False),

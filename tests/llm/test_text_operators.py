@@ -181,3 +181,38 @@ def test_notices_in_narrow_columns(spark):
         texts.append("\n".join(["A made-up title", *grant, "", *notice]))
         texts.append("\n".join(f"# {line:{width}} #\n#" for line in ["A made-up title", *grant, *notice]))
     assert licences_of(spark, texts) == [["MIT"]] * len(texts)
+
+
+def test_notices_under_a_copyright_line(spark):
+    # The notices are the standard texts; names and years are made up.
+    head = "Copyright (c) 2020, The Example Authors\nAll rights reserved.\n\n"
+    gnu = (
+        "This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU "
+        "{} General Public License as\n * published by the Free Software Foundation; either version {} of the "
+        "License, or\n * (at your option) any later version."
+    )
+    notices = {
+        "LGPL-2.1-or-later": gnu.format("Lesser", "2.1"),
+        "AGPL-3.0-or-later": gnu.format("Affero", "3"),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n"
+        "License, v. 2.0. If a copy of the MPL was not distributed with this file, ...",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above\ncopyright notice and this permission notice "
+        "appear in all copies.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright and related "
+        "and neighboring rights to this software to the public domain worldwide.",
+        "BSD-3-Clause": "# SPDX-License-Identifier: BSD-3-Clause\nimport os",
+        "Apache-2.0": "// SPDX-License-Identifier: Apache-2.0\n\ncode",
+        "Proprietary": "",
+    }
+    assert licences_of(spark, [head + text for text in notices.values()]) == [[name] for name in notices]
+
+
+def test_windows_of_any_size(spark):
+    phrase = words(70, 30)
+    texts = [" ".join([*words(9, 31), *phrase, "end"]), " ".join(phrase[:69]), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([("x", " ".join(phrase))], "item_id string, text string")
+    found = {r.doc_id: r.n_hit for r in contamination(spark, docs, items, window=70).collect()}
+    assert found == {0: 70, 1: 0, 2: 0}
