@@ -27,7 +27,7 @@ from barsignals.llm.language_evidence import (
 from barsignals.llm.near_duplicates import near_duplicates
 from barsignals.llm.phrase_index import contamination
 from barsignals.llm.repeated_passages import remove_repeats
-from barsignals.llm.work_tables import WorkTables, broadcast_if_small
+from barsignals.llm.work_tables import WorkTables, broadcast_if_small, results_removed
 
 #: Ids up to which a list of rejected documents is broadcast (about 20 MB).
 BROADCAST_ROWS = 500_000
@@ -55,30 +55,27 @@ def _each_text_once(stage: Stage) -> Stage:
                 docs.join(repeated, "doc_id", "left_semi")
                 .groupBy("doc_id", "text")
                 .agg(F.min(F.struct(*others)).alias("others"))
-                .withColumn("own_id", F.xxhash64("doc_id", "text")),
+                .withColumn("hash", F.xxhash64("doc_id", "text")),
                 "texts",
             )
-            first = texts.groupBy("doc_id").agg(F.min("own_id").alias("first"))
-            own_id = F.when(F.col("own_id") == F.col("first"), F.col("doc_id")).otherwise(
-                F.col("own_id")
-            )
+            first = texts.groupBy("doc_id").agg(F.min("hash").alias("first"))
+            own_id = F.when(F.col("hash") == F.col("first"), F.col("doc_id")).otherwise(F.col("hash"))
             texts = work.keep(
-                texts.join(first, "doc_id").select(
-                    own_id.alias("own_id"), "doc_id", "text", "others.*"
-                )
+                texts.join(first, "doc_id").select(own_id.alias("own_id"), "doc_id", "text", "others")
             )
         single = docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
         found = stage(
             spark,
-            single.unionByName(texts.drop("doc_id").withColumnRenamed("own_id", "doc_id")),
+            single.unionByName(texts.select(F.col("own_id").alias("doc_id"), "text", "others.*")),
             tables_dir,
         )
+        shared_id = "_".join(["shared_id", *found.columns])  # a name that no column has
         renamed = texts.where("own_id <> doc_id").select(
-            F.col("own_id").alias("doc_id"), F.col("doc_id").alias("shared_id")
+            F.col("own_id").alias("doc_id"), F.col("doc_id").alias(shared_id)
         )
         return (
             found.join(broadcast_if_small(renamed, BROADCAST_ROWS), "doc_id", "left")
-            .withColumn("doc_id", F.coalesce("shared_id", "doc_id"))
+            .withColumn("doc_id", F.coalesce(shared_id, "doc_id"))
             .select(found.columns)
         )
 
@@ -93,8 +90,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 @_each_text_once
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in no known language."""
+    """Drops documents in no known language. Without labelled documents none is known, and all stay."""
     model = fit_text_model(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    if model.languages == [UNDETERMINED]:
+        return docs
     found = identify_languages(spark, document_texts(docs), model)
     rejected = found.where(F.col("language") == UNDETERMINED).select(F.col("id").alias("doc_id"))
     return _without(docs, rejected)
@@ -147,5 +146,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     with WorkTables(spark, "corpus") as work:
         for name, stage in STAGES[:-1]:
-            docs = work.save(stage(spark, docs, tables_dir), name)
+            with results_removed(spark):
+                docs = work.save(stage(spark, docs, tables_dir), name)
         return work.keep(STAGES[-1][1](spark, docs, tables_dir))
