@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -22,6 +23,16 @@ Bar = tuple[float | None, float | None, float | None]
 BATCH_ROWS = 50_000
 
 
+class SignalRule(NamedTuple):
+    """Names of the signals, and the J below or above which a bar can give one."""
+
+    buy: str
+    sell: str
+    hold: str
+    oversold: float
+    overbought: float
+
+
 def smooth(
     value: float | None, weight: float, new: float | None, m: int
 ) -> tuple[float | None, float]:
@@ -83,6 +94,38 @@ class KnownBars:
         k, _, d, _ = self.smoothed[at]
         return None if k is None or d is None else 3.0 * k - 2.0 * d
 
+    def signals(self, since: dt.date, rule: SignalRule) -> dict[dt.date, tuple[str, float | None]]:
+        """Signal and J of each bar from ``since`` on, once settled."""
+        found = {}
+        for at in range(bisect_left(self.dates, since), len(self.dates)):
+            j, before = self.j(at), self.j(at - 1) if at else None
+            signal = rule.hold
+            if j is not None and before is not None:
+                if j < rule.oversold and before <= j:
+                    signal = rule.buy
+                elif j > rule.overbought and before >= j:
+                    signal = rule.sell
+            found[self.dates[at]] = signal, j
+        return found
+
+
+def corrections(
+    known: KnownBars, arrived: list[tuple[dt.date, Bar]], rule: SignalRule
+) -> list[tuple[dt.date, str, str, float | None]]:
+    """Take in bars that arrive together; returns (date, old signal, signal, j) where it changed."""
+    since = min(date for date, _ in arrived)
+    known.settle()
+    before = known.signals(since, rule)
+    for date, bar in arrived:
+        known.learn(date, bar)
+    known.settle()
+    changes = []
+    for date, (signal, j) in known.signals(since, rule).items():
+        old = before[date][0] if date in before else rule.hold
+        if signal != old:
+            changes.append((date, old, signal, j))
+    return changes
+
 
 def latest_by_day(
     batches: Iterator[pa.RecordBatch], run_days: list[dt.date], n: int, m: int
