@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsignals.functions.dates import start_date, start_text
+from barsignals.functions.dates import COLD_START, start_date, start_text
 from barsignals.operators.bars import current_bars, distinct_history, feed_bars, stored_bars
 from barsignals.operators.indicators import DEFAULT_M, DEFAULT_N, with_kdj
 from barsignals.schemas import BAR_COLUMNS, HISTORY_COLUMNS, INDICATOR_COLUMNS
@@ -143,9 +143,9 @@ def changed_code_summary(plan: DataFrame, new_bars: DataFrame) -> DataFrame:
 def feed_history(
     universe: DataFrame, current: DataFrame, as_of: dt.date
 ) -> DataFrame:
-    """Every listed stock's current feed bars through ``as_of`` (no store needed)."""
+    """Every listed stock's current feed bars from the cold-start date through ``as_of``."""
     routed = universe.select("code", F.col("symbol").alias("plan_symbol"))
-    feed = current.where(F.col("date") <= F.lit(as_of)).drop("code")
+    feed = current.where(F.col("date").between(F.lit(COLD_START), F.lit(as_of))).drop("code")
     return feed.join(routed, feed["symbol"] == routed["plan_symbol"], "inner").select(*BAR_COLUMNS)
 
 
