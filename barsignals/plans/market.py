@@ -16,7 +16,7 @@ from barsignals import session
 from barsignals.functions import signals as S
 from barsignals.operators import analytics as A
 from barsignals.operators import indicators as I
-from barsignals.operators import point_in_time, strategy
+from barsignals.operators import industry, point_in_time, similar_history, strategy
 from barsignals.operators.bars import bar_projection as project_bars
 from barsignals.operators.bars import clean_prices, current_bars, feed_bars, stored_bars
 from barsignals.operators.signals import (
@@ -342,3 +342,21 @@ def point_in_time_screen(
 ) -> DataFrame:
     """What the screen would have reported on each past day, from the bars landed by then."""
     return point_in_time.past_screens(tables.read_bar_feed(spark, tables_dir), first, last)
+
+
+def industry_index_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A share-weighted index of every Shenzhen industry, read for signals like a stock."""
+    stocks = industry.members(
+        tables.read_listing_sh(spark, tables_dir), tables.read_listing_sz(spark, tables_dir)
+    )
+    bars = current_bars(tables.read_bar_feed(spark, tables_dir))
+    return industry.index_signals(bars.select("symbol", "date", "high", "low", "close"), stocks)
+
+
+def similar_price_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past stretches of any stock most like each stock's last 20 bars, and what followed."""
+    feed = tables.read_bar_feed(spark, tables_dir)
+    symbols = feed.select("symbol").distinct().count()
+    return similar_history.similar_stretches(
+        current_bars(feed).select("symbol", "date", "close"), symbols
+    )

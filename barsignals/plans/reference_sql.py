@@ -501,7 +501,75 @@ FROM current_bars c JOIN spans s ON s.code = c.code
 WHERE c.date > s.stored_from AND c.date < s.stored_to
   AND NOT EXISTS (SELECT 1 FROM stored_bars b WHERE b.code = c.code AND b.date = c.date)"""
 
+INDUSTRY_INDEX_SIGNALS = "WITH RECURSIVE " + UNIVERSE + "," + CURRENT_BARS + """,
+newest_lines AS (
+    SELECT * FROM listing_sz QUALIFY row_number() OVER (PARTITION BY code ORDER BY row_no DESC) = 1
+),
+members AS (
+    SELECT u.symbol, n.industry, TRY_CAST(replace(trim(n.float_shares), ',', '') AS DOUBLE) AS shares
+    FROM newest_lines n JOIN universe u USING (code)
+),
+priced AS (
+    SELECT *, last_value(close IGNORE NULLS) OVER (
+        PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+    FROM current_bars
+),
+moves AS (
+    SELECT industry, date, count(*) AS members, sum(shares * high) / sum(shares * prev) AS up,
+           sum(shares * low) / sum(shares * prev) AS down, sum(shares * close) / sum(shares * prev) AS move
+    FROM priced JOIN members USING (symbol)
+    WHERE shares > 0 AND prev > 0 AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+    GROUP BY industry, date
+),
+levels AS (
+    SELECT *, 1000 * coalesce(product(move) OVER (
+        PARTITION BY industry ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS level
+    FROM moves
+),
+index_bars AS (
+    SELECT industry AS code, date, members, level * up AS high, level * down AS low, level * move AS close,
+           NULL AS open, NULL AS volume, NULL AS amount, NULL AS turnover
+    FROM levels
+),""" + signals_ctes("index_bars") + """
+SELECT b.code AS industry, date, members, high, low, close, k, d, j, signal
+FROM index_bars b JOIN signals USING (code, date)"""
+
+SIMILAR_PRICE_STRETCHES = "WITH " + CURRENT_BARS + """,
+numbered AS (
+    SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol ORDER BY date) AS i FROM current_bars
+),
+ends AS (
+    SELECT symbol, i, date AS match_end, lag(date, 19) OVER bars AS match_start,
+           lead(close, 5) OVER bars / nullif(close, 0) - 1 AS change_after,
+           lead(i) OVER bars IS NULL AS latest
+    FROM numbered
+    WINDOW bars AS (PARTITION BY symbol ORDER BY date),
+           stretch AS (PARTITION BY symbol ORDER BY date ROWS 19 PRECEDING)
+    QUALIFY count(close) OVER stretch = 20 AND min(close) OVER stretch < max(close) OVER stretch
+),
+points AS (
+    SELECT e.*, e.i - n.i AS place, n.close
+    FROM ends e JOIN numbered n ON n.symbol = e.symbol AND n.i BETWEEN e.i - 19 AND e.i
+),
+compared AS (
+    SELECT a.symbol, b.symbol AS match_symbol, b.match_start, b.match_end, b.change_after,
+           corr(a.close, b.close) AS likeness
+    FROM points a JOIN points b ON a.latest AND a.place = b.place AND b.match_end < a.match_start
+    GROUP BY ALL
+),
+best AS (
+    SELECT * FROM compared
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, match_symbol ORDER BY round(likeness, 9) DESC, match_end DESC) = 1
+)
+SELECT symbol,
+       row_number() OVER (PARTITION BY symbol ORDER BY round(likeness, 9) DESC, match_symbol) AS rank,
+       match_symbol, match_start, match_end, likeness, change_after
+FROM best QUALIFY rank <= 5"""
+
 ORACLES: dict[str, str] = {
+    "industry_index_signals": INDUSTRY_INDEX_SIGNALS,
+    "similar_price_stretches": SIMILAR_PRICE_STRETCHES,
     "kdj": KDJ,
     "rolling_low": ROLLING_LOW,
     "rolling_high": ROLLING_HIGH,

@@ -62,6 +62,8 @@ QUERIES = {
     "market_screen": store.market_screen,
     "signal_follow_through": market.signal_follow_through,
     "store_gap_audit": market.store_gap_audit,
+    "industry_index_signals": market.industry_index_signals,
+    "similar_price_stretches": market.similar_price_stretches,
 }
 
 # The odd tables hold two differing stored rows for some (code, date); jobs
