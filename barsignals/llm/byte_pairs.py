@@ -6,9 +6,13 @@ token). A step joins neighbouring tokens with the merge table and contracts
 every word's leftmost pair of least rank, until nothing merges. Decoding joins
 token ids with their bytes and aggregates them in order.
 
+Words are first cut between bytes that stand together in no token. What is still
+long goes through a query of its own, which contracts all places of the least pair
+in one step up to the first place where that would make a pair of lower rank. The
+ids are the same, but a word takes about as many steps as it has kinds of pairs.
+
 Odd input: null and empty texts have no ids and decode to nothing. Copies of a
-row are encoded alike. Extra columns are ignored. A single word of n bytes
-takes up to n steps over n rows, so words of many thousand letters are slow.
+row are encoded alike. Extra columns are ignored. A single word may be of any length.
 """
 
 from __future__ import annotations
@@ -34,6 +38,12 @@ SPLIT_PATTERN = (
 
 SLICE_CHARS = 1_000_000
 
+#: Bytes from which a word without a cut counts as long.
+LONG_WORD = 64
+
+#: Steps of one query over long words. It keeps the rows of all its steps in memory.
+LONG_STEPS = 16
+
 ENCODE = """
 WITH RECURSIVE step(turn, word, pos, stop, token) AS (
     SELECT 0, word, pos, stop, token FROM letters
@@ -56,7 +66,45 @@ WITH RECURSIVE step(turn, word, pos, stop, token) AS (
 ), ended AS (
     SELECT word, max(turn) AS turn FROM step GROUP BY word
 )
-SELECT word, token FROM step JOIN ended USING (word, turn) ORDER BY pos
+SELECT pos, token FROM step JOIN ended USING (word, turn)
+"""
+
+ENCODE_LONG = f"""
+WITH RECURSIVE step(turn, word, pos, token) AS (
+    SELECT 0, word, pos, token FROM letters
+    UNION ALL
+    (WITH pairs AS (
+        SELECT *, lag(token) OVER w AS before, lead(token) OVER w AS next,
+               lead(token, 2) OVER w AS after, row_number() OVER w AS place
+        FROM step WHERE turn < {LONG_STEPS} WINDOW w AS (PARTITION BY word ORDER BY pos)
+    ), ranked AS MATERIALIZED (
+        SELECT p.*, m.merged
+        FROM pairs p LEFT JOIN merges m ON p.token = m.first AND p.next = m.second
+    ), best AS MATERIALIZED (
+        SELECT word, min(merged) AS merged FROM ranked WHERE merged IS NOT NULL GROUP BY word
+    ), hits AS (
+        SELECT r.word, r.place, r.merged,
+               row_number() OVER (PARTITION BY r.word ORDER BY r.place) AS hit,
+               least(a.merged, b.merged, c.merged) < r.merged AS makes_lower
+        FROM ranked r JOIN best USING (word, merged)
+        LEFT JOIN lower_merges a ON a.first = r.before AND a.second = r.merged
+        LEFT JOIN lower_merges b ON b.first = r.merged AND b.second = r.after
+        LEFT JOIN lower_merges c ON c.first = r.merged AND c.second = r.merged
+    ), chosen AS MATERIALIZED (
+        SELECT word, place, merged FROM hits
+        QUALIFY row_number() OVER (PARTITION BY word, place - hit ORDER BY place) % 2 = 1
+            AND NOT coalesce(bool_or(makes_lower) OVER (
+                PARTITION BY word ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+            ), false)
+    )
+    SELECT turn + 1, word, pos, coalesce(chosen.merged, token)
+    FROM ranked SEMI JOIN best USING (word)
+    LEFT JOIN chosen USING (word, place)
+    ANTI JOIN (SELECT word, place + 1 AS place FROM chosen) gone USING (word, place))
+), ended AS (
+    SELECT word, max(turn) AS turn FROM step GROUP BY word
+)
+SELECT turn, word, pos, token FROM step JOIN ended USING (word, turn)
 """
 
 DECODE = """
@@ -87,6 +135,15 @@ def merge_table(ranks: dict[bytes, int]) -> np.ndarray:
     return np.array(merges, np.int32).reshape(-1, 3)
 
 
+def neighbours(ranks: dict[bytes, int]) -> np.ndarray:
+    """Whether any token holds byte i directly before byte j."""
+    together = np.zeros((256, 256), bool)
+    for token in ranks:
+        letters = np.frombuffer(token, np.uint8)
+        together[letters[:-1], letters[1:]] = True
+    return together
+
+
 class BytePairs:
     """Encodes and decodes with one vocabulary; remembers words between batches."""
 
@@ -94,6 +151,10 @@ class BytePairs:
         self.ranks = ranks
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._load("merges", merges, ["first", "second", "merged"])
+        self.db.execute(
+            "CREATE TABLE lower_merges AS SELECT * FROM merges WHERE merged < greatest(first, second)"
+        )
+        self.together = neighbours(ranks)
         pieces = [token.decode("latin-1") for token in ranks]
         self.db.register("pieces", pa.table({"token": list(ranks.values()), "piece": pieces}))
         self.db.execute("CREATE TABLE tokens AS SELECT token::INTEGER AS token, piece FROM pieces")
@@ -124,23 +185,38 @@ class BytePairs:
         rest = [piece for piece in data if piece not in ids]
         if not rest:
             return ids
-        lengths = np.array([len(data[piece]) for piece in rest])
-        letters = np.frombuffer(b"".join(data[piece] for piece in rest), np.uint8)
-        place = np.arange(len(letters), dtype=np.int32)
-        stop = place + 1
-        stop[np.cumsum(lengths) - 1] = -1
-        word = np.repeat(np.arange(len(rest), dtype=np.int32), lengths)
-        rows = np.stack([word, place, stop, self.byte_tokens[letters]], axis=1)
-        self._load("letters", rows, ["word", "pos", "stop", "token"])
-        found = self.db.execute(ENCODE).fetchnumpy()
-        tokens = np.ascontiguousarray(found["token"], "<u4").tobytes()
-        ends = 4 * np.cumsum(np.bincount(found["word"], minlength=len(rest)))
+        piece = np.repeat(np.arange(len(rest)), [len(data[piece]) for piece in rest])
+        places, tokens = self._merged(np.frombuffer(b"".join(data[p] for p in rest), np.uint8), piece)
+        encoded = tokens[np.argsort(places)].astype("<u4").tobytes()
+        ends = 4 * np.cumsum(np.bincount(piece[places], minlength=len(rest)))
         begin = 0
-        for piece, end in zip(rest, ends.tolist(), strict=True):
-            ids[piece] = tokens[begin:end]
+        for text, end in zip(rest, ends.tolist(), strict=True):
+            ids[text] = encoded[begin:end]
             begin = end
         return ids
 
+    def _merged(self, letters: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First places and ids of the tokens that ``letters`` merge to within each piece."""
+        begins = np.ones(len(letters), bool)
+        begins[1:] = (piece[1:] != piece[:-1]) | ~self.together[letters[:-1], letters[1:]]
+        word = np.cumsum(begins, dtype=np.int32) - 1
+        place = np.arange(len(letters), dtype=np.int32)
+        stop = np.where(np.append(begins[1:], True), -1, place + 1)
+        rows = np.stack([word, place, stop, self.byte_tokens[letters]], axis=1, dtype=np.int32)
+        is_long = (np.bincount(word) >= LONG_WORD)[word]
+        self._load("letters", rows[~is_long], ["word", "pos", "stop", "token"])
+        found = self.db.execute(ENCODE).fetchnumpy()
+        done = [(found["pos"], found["token"])]
+        rows = rows[is_long][:, [0, 1, 3]]
+        while len(rows):
+            self._load("letters", rows, ["word", "pos", "token"])
+            found = self.db.execute(ENCODE_LONG).fetchnumpy()
+            ended = found["turn"] < LONG_STEPS
+            done.append((found["pos"][ended], found["token"][ended]))
+            rows = np.stack([found[column][~ended] for column in ("word", "pos", "token")], axis=1)
+        places, tokens = zip(*done)
+        return np.concatenate(places), np.concatenate(tokens)
+
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each text's ids stand for."""
         tokens = np.frombuffer(b"".join(encoded), "<u4").astype(np.int32)

@@ -17,7 +17,14 @@ from tokenizers import Tokenizer
 from pyspark.sql import functions as F
 
 from barsignals.llm.addressable_codes import CodeReader, write_codes
-from barsignals.llm.byte_pairs import SPLIT_PATTERN, encode_and_decode, parse_ranks, read_ranks
+from barsignals.llm.byte_pairs import (
+    SPLIT_PATTERN,
+    BytePairs,
+    encode_and_decode,
+    merge_table,
+    parse_ranks,
+    read_ranks,
+)
 from barsignals.llm.language_evidence import fit_text_model, identify_languages
 from barsignals.llm.near_vectors import near_vectors, rotation
 from barsignals.llm.token_files import read_token_files, write_token_files
@@ -52,6 +59,21 @@ def test_byte_pairs_agree_with_the_library(spark):
         assert row.decoded.decode() == text
 
 
+def test_long_words_agree_with_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks = parse_ranks(read_ranks(path))
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coder = BytePairs(ranks, merge_table(ranks))
+    pick = np.random.default_rng(5).choice
+    # Words made up for the test: one letter, few letters, all letters, word parts, no spaces.
+    texts = ["a" * 100_000, "=" * 70, " " * 5000, "漢字" * 900]
+    for parts, count in [("ACGT", 100_000), ("abcdefghijklmnopqrstuvwxyzABCXYZ", 50_000),
+                         (["the", "ing", "s", "tion", "er", "aa", "ab"], 10_000)]:
+        texts.append("".join(pick(list(parts), count)))
+    for text, ids in zip(texts, coder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
+
+
 def test_token_files_keep_document_order(spark, tmp_path):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
