@@ -100,8 +100,7 @@ def _apply_smoother(df: DataFrame, specs: Sequence[SmoothSpec], code_col: str) -
     """Run the Arrow smoother over a frame already partitioned and sorted by code."""
     fields = list(df.schema.fields)
     for spec in specs:
-        names = [spec.k, spec.d, spec.j] + ([spec.prev_j] if spec.prev_j else [])
-        fields += [T.StructField(name, T.DoubleType()) for name in names]
+        fields += [T.StructField(name, T.DoubleType()) for name in spec.outputs()]
     out_schema = T.StructType(fields)
     spec_list = list(specs)
 
@@ -147,6 +146,44 @@ def with_kdj(
     return out if keep_intermediate else out.drop("rsv")
 
 
+def continued_kdj(
+    recent: DataFrame, new: DataFrame, n: int = DEFAULT_N, m: int = DEFAULT_M
+) -> DataFrame:
+    """K, D, J and the weight of K for ``new`` bars only, continuing from ``recent`` ones.
+
+    ``recent`` holds each stock's last bars (at least ``n - 1`` where it has as
+    many) with code, date, high, low, k, d and k_weight as this function gave
+    them; a stock without any starts afresh. ``new`` bars must be later than
+    those. Results equal ``with_kdj`` over the whole history to the last bit,
+    while the work grows with the new bars alone.
+
+    The recent bars fill the rolling ranges of the first new ones. Each stock's
+    last recent bar also hands its K, weight and D to the row after it, where the
+    smoother picks them up.
+    """
+    _check_params(n, m)
+    carried = ["k", "k_weight", "d"]
+    bars = new.drop(*carried, "j").withColumn("is_new", F.lit(True)).unionByName(
+        recent.select("code", "date", "high", "low", *carried, F.lit(False).alias("is_new")),
+        allowMissingColumns=True,
+    )
+    order = order_for(bars)
+    before = [f"{c}_before" for c in carried]
+    rsv = rsv_of(F.col("close"), rolling_low(n, order=order), rolling_high(n, order=order))
+    staged = (
+        partition_by_code(bars)
+        .select(
+            *[c for c in bars.columns if c not in carried],
+            rsv.alias("rsv"),
+            *[F.lag(c).over(by_date(order=order)).alias(b) for c, b in zip(carried, before)],
+        )
+        .where("is_new")
+        .drop("is_new")
+    )
+    spec = SmoothSpec("rsv", m, "k", "d", "j", "prev_j", "k_weight", tuple(before))
+    return _apply_smoother(staged, [spec], "code").drop("rsv", *before)
+
+
 def with_kdj_sweep(
     bars: DataFrame, settings: Sequence[tuple[int, int]], code_col: str = "code"
 ) -> DataFrame:

@@ -42,7 +42,11 @@ CHUNK_ROWS = 1 << 18
 class SmoothSpec:
     """One K/D/J computation: smooth ``source`` into ``k``, ``k`` into ``d``.
 
-    ``prev_j`` (optional) receives the J of the stock's preceding row.
+    ``prev_j`` (optional) receives the J of the stock's preceding row and
+    ``weight`` (optional) the weight of K after each row. ``before`` (optional)
+    names the columns that hold K, its weight and D ahead of a stock's first
+    row, so that a series continues where it stopped. D needs no stored weight:
+    once it has a value K always has one too, which keeps its weight at 1.
     """
 
     source: str
@@ -51,6 +55,12 @@ class SmoothSpec:
     d: str
     j: str
     prev_j: str | None = None
+    weight: str | None = None
+    before: tuple[str, str, str] | None = None
+
+    def outputs(self) -> list[str]:
+        """Names of the columns this computation appends, in order."""
+        return [name for name in (self.k, self.d, self.j, self.prev_j, self.weight) if name]
 
 
 def _group_bounds(codes: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,20 +84,32 @@ def _lockstep_order(starts: np.ndarray, lengths: np.ndarray):
     max_len = int(l_sorted[0]) if len(l_sorted) else 0
     # alive[p] = number of groups whose length exceeds p
     alive = np.searchsorted(-l_sorted, -np.arange(max_len), side="left")
-    return s_sorted, alive
+    return order, s_sorted, alive
+
 
+def ewm_lockstep(
+    x: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    m: int,
+    before: tuple[np.ndarray, np.ndarray] | None = None,
+    weights: np.ndarray | None = None,
+) -> np.ndarray:
+    """Smooth ``x`` (NaN = missing) independently within each group.
 
-def ewm_lockstep(x: np.ndarray, starts: np.ndarray, lengths: np.ndarray, m: int) -> np.ndarray:
-    """Smooth ``x`` (NaN = missing) independently within each group."""
+    ``before`` holds each group's value and weight ahead of its first row;
+    ``weights``, when given, is filled with the weight after each row.
+    """
     out = np.full(len(x), np.nan)
     if len(x) == 0:
         return out
     a = 1.0 / m
     keep = 1.0 - a
-    s_sorted, alive = _lockstep_order(starts, lengths)
-    g = len(s_sorted)
-    y = np.full(g, np.nan)
-    w = np.ones(g)
+    order, s_sorted, alive = _lockstep_order(starts, lengths)
+    if before is None:
+        y, w = np.full(len(order), np.nan), np.ones(len(order))
+    else:
+        y, w = before[0][order], before[1][order]
     with np.errstate(invalid="ignore"):
         for p, na in enumerate(alive):
             idx = s_sorted[:na] + p
@@ -104,6 +126,8 @@ def ewm_lockstep(x: np.ndarray, starts: np.ndarray, lengths: np.ndarray, m: int)
             y[:na] = new_y
             w[:na] = new_w
             out[idx] = new_y
+            if weights is not None:
+                weights[idx] = new_w
     return out
 
 
@@ -129,18 +153,29 @@ def _nullable(v: np.ndarray) -> pa.Array:
 
 
 def smooth_table(table: pa.Table, code_col: str, specs: list[SmoothSpec]) -> pa.Table:
-    """Append K, D, J (and previous J) columns to a (code, date)-sorted table."""
+    """Append each computation's columns to a (code, date)-sorted table."""
     starts, lengths = _group_bounds(table.column(code_col))
     for spec in specs:
         src = _as_float(table.column(spec.source))
-        k = ewm_lockstep(src, starts, lengths, spec.m)
-        d = ewm_lockstep(k, starts, lengths, spec.m)
+        k_before = d_before = None
+        if spec.before:
+            k0, w0, d0 = (_as_float(table.column(c))[starts] for c in spec.before)
+            k_before = k0, np.where(np.isnan(w0), 1.0, w0)
+            d_before = d0, np.ones(len(starts))
+        weights = np.ones(len(src)) if spec.weight else None
+        k = ewm_lockstep(src, starts, lengths, spec.m, k_before, weights)
+        d = ewm_lockstep(k, starts, lengths, spec.m, d_before)
         j = 3.0 * k - 2.0 * d
         table = table.append_column(spec.k, _nullable(k))
         table = table.append_column(spec.d, _nullable(d))
         table = table.append_column(spec.j, _nullable(j))
         if spec.prev_j is not None:
-            table = table.append_column(spec.prev_j, _nullable(previous_in_group(j, starts)))
+            prev_j = previous_in_group(j, starts)
+            if spec.before:
+                prev_j[starts] = 3.0 * k0 - 2.0 * d0
+            table = table.append_column(spec.prev_j, _nullable(prev_j))
+        if spec.weight is not None:
+            table = table.append_column(spec.weight, _nullable(weights))
     return table
 
 

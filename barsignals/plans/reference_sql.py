@@ -314,6 +314,10 @@ WHERE code NOT IN (SELECT code FROM changed)"""
 
 REFRESH_RESUME = INCREMENTAL_REFRESH
 
+INCREMENTAL_REFRESH_APPEND = PLAN + "," + STORED_BARS + """,
+all_bars AS (SELECT * FROM stored_bars UNION ALL SELECT * FROM new_bars),""" + kdj_ctes("all_bars") + """
+SELECT b.*, k.k, k.d, k.j FROM all_bars b JOIN kdj k ON k.code = b.code AND k.date = b.date"""
+
 INITIAL_HISTORY_BUILD = "WITH RECURSIVE " + UNIVERSE + "," + CURRENT_BARS + """,
 build_bars AS (
     SELECT u.code, b.date, b.open, b.high, b.low, b.close, b.volume, b.amount, b.turnover
@@ -618,9 +622,11 @@ ORACLES: dict[str, str] = {
     "stock_lookup": STOCK_LOOKUP,
     "market_history": MARKET_HISTORY,
     "incremental_refresh": INCREMENTAL_REFRESH,
+    "incremental_refresh_append": INCREMENTAL_REFRESH_APPEND,
     "initial_history_build": INITIAL_HISTORY_BUILD,
     "full_history_rebuild": FULL_HISTORY_REBUILD,
     "market_screen": MARKET_SCREEN,
+    "market_screen_append": MARKET_SCREEN,
     "refresh_resume": REFRESH_RESUME,
     "csv_history_scan": CSV_HISTORY_SCAN,
     "csv_history_sink": CSV_HISTORY_SINK,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from barsignals.plans import listings, market, store
+from barsignals.plans import appending, listings, market, store
 from barsignals.plans import reference_sql as sql
 from oracle_support import duck, same_rows
 
@@ -60,6 +60,8 @@ QUERIES = {
     "initial_history_build": store.initial_history_build,
     "full_history_rebuild": store.full_history_rebuild,
     "market_screen": store.market_screen,
+    "incremental_refresh_append": appending.incremental_refresh_append,
+    "market_screen_append": appending.market_screen_append,
     "signal_follow_through": market.signal_follow_through,
     "store_gap_audit": market.store_gap_audit,
     "industry_index_signals": market.industry_index_signals,
@@ -68,7 +70,12 @@ QUERIES = {
 
 # The odd tables hold two differing stored rows for some (code, date); jobs
 # that require a consistent store refuse them, so they are checked apart.
-REFUSE_ODD = {"incremental_refresh", "market_screen"}
+REFUSE_ODD = {
+    "incremental_refresh",
+    "incremental_refresh_append",
+    "market_screen",
+    "market_screen_append",
+}
 
 
 @pytest.fixture(scope="module")
