@@ -24,12 +24,26 @@ from barsignals.plans import jobs
 from barsignals.sources import batches, tables
 
 
-def _append(store_dir: str, batch: int, recent: DataFrame, new: DataFrame, n: int, m: int) -> None:
-    """Score ``new`` bars after ``recent`` ones and store both as one batch.
+def read_recent(
+    spark: SparkSession, store_dir: str, n: int = DEFAULT_N, m: int = DEFAULT_M
+) -> DataFrame:
+    """Every stock's last bars; refuses a store that was built with other settings."""
+    recent = batches.read_recent(spark, store_dir)
+    if not recent.where((F.col("n") != n) | (F.col("m") != m)).isEmpty():
+        raise ValueError(f"{store_dir} was not built with n={n}, m={m}")
+    return recent
+
 
-    Stored per stock are as many recent bars as a rolling range spans, at least
-    two, since a signal compares the last J with the one before.
+def append_bars(
+    store_dir: str, recent: DataFrame, new: DataFrame, n: int = DEFAULT_N, m: int = DEFAULT_M
+) -> None:
+    """Score ``new`` bars after the store's ``recent`` ones and store both as its next batch.
+
+    ``new`` holds one row per (code, date), each later than its stock's recent
+    bars. Stored per stock are as many recent bars as a rolling range spans, at
+    least two, since a signal compares the last J with the one before.
     """
+    batch = batches.last_batch(new.sparkSession, store_dir) + 1
     written = batches.write_bars(continued_kdj(recent, new, n, m), store_dir, batch)
     if batch and written.isEmpty():
         return
@@ -56,7 +70,7 @@ def start_store(
         raise ValueError(f"{store_dir} already holds bars")
     bars = stored_bars(history)
     require_unique_bars(bars)
-    _append(store_dir, 0, batches.read_recent(spark, store_dir), bars, n, m)
+    append_bars(store_dir, batches.read_recent(spark, store_dir), bars, n, m)
 
 
 def append_refresh(
@@ -78,14 +92,12 @@ def append_refresh(
     when a listing is empty or the store was built with other settings.
     """
     U.require_listings(sh, sz)
-    recent = batches.read_recent(spark, store_dir)
-    if not recent.where((F.col("n") != n) | (F.col("m") != m)).isEmpty():
-        raise ValueError(f"{store_dir} was not built with n={n}, m={m}")
+    recent = read_recent(spark, store_dir, n, m)
     as_of = jobs.resolve_as_of(feed, as_of)
     if as_of is None:
         return
     new = R.delta_bars(R.refresh_plan(U.universe(sh, sz), recent), feed, as_of)
-    _append(store_dir, batches.last_batch(spark, store_dir) + 1, recent, new, n, m)
+    append_bars(store_dir, recent, new, n, m)
 
 
 def screen_recent(recent: DataFrame) -> DataFrame:

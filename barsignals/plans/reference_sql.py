@@ -488,6 +488,12 @@ WHERE code NOT IN (SELECT code FROM gained)"""
 
 STREAMING_RESTART = STREAMING_STORE_UPSERT
 
+STREAMING_STORE_APPEND = "WITH RECURSIVE " + accepted_ctes(True) + "," + STORED_BARS + f""",
+grown_bars AS (SELECT * FROM stored_bars UNION ALL SELECT {_BAR_COLS} FROM accepted),""" + kdj_ctes(
+    "grown_bars"
+) + """
+SELECT b.*, k.k, k.d, k.j FROM grown_bars b JOIN kdj k ON k.code = b.code AND k.date = b.date"""
+
 SIGNAL_FOLLOW_THROUGH = FEED_SIGNALS + """,
 ahead AS (
     SELECT code, date, close, lead(close, 5) OVER (PARTITION BY code ORDER BY date) AS close_after
@@ -637,6 +643,7 @@ ORACLES: dict[str, str] = {
     "streaming_daily_breadth": STREAMING_DAILY_BREADTH,
     "streaming_feed_quarantine": STREAMING_FEED_QUARANTINE,
     "streaming_store_upsert": STREAMING_STORE_UPSERT,
+    "streaming_store_append": STREAMING_STORE_APPEND,
     "streaming_restart": STREAMING_RESTART,
     "signal_follow_through": SIGNAL_FOLLOW_THROUGH,
     "store_gap_audit": STORE_GAP_AUDIT,

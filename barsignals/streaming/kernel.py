@@ -46,6 +46,22 @@ def _smooth(y: float, w: float, x: float, a: float) -> tuple[float, float]:
     return (decayed * y + a * x) / (decayed + a), 1.0
 
 
+def _rsv(lows: np.ndarray, highs: np.ndarray, close: np.ndarray, n: int) -> np.ndarray:
+    """Where each close sits in the range of its bar and the n - 1 before, times 100.
+
+    ``lows`` and ``highs`` may begin with bars that have no close here. NaN where
+    fewer than n bars exist, any value is missing or the range is zero.
+    """
+    rsv = np.full(len(close), np.nan)
+    full = min(max(len(lows) - n + 1, 0), len(close))
+    if full:
+        low_n = np.lib.stride_tricks.sliding_window_view(lows, n).min(axis=1)[-full:]
+        high_n = np.lib.stride_tricks.sliding_window_view(highs, n).max(axis=1)[-full:]
+        spread = np.where(high_n == low_n, np.nan, high_n - low_n)
+        rsv[-full:] = (close[-full:] - low_n) / spread * 100.0
+    return rsv
+
+
 def advance(
     rows: pd.DataFrame, state: tuple | None, seed_mark: dt.date | None, n: int, m: int
 ) -> tuple[pd.DataFrame, tuple]:
@@ -68,33 +84,27 @@ def advance(
     accepted = days > before
 
     size = len(rows)
-    out_k = np.full(size, np.nan)
-    out_d = np.full(size, np.nan)
-    out_j = np.full(size, np.nan)
-    out_prev = np.full(size, np.nan)
+    scores = np.full((size, 4), np.nan)
+    high, low, close = (
+        rows[c].to_numpy(dtype=float, na_value=np.nan)[accepted] for c in ("high", "low", "close")
+    )
+    lows, highs = np.concatenate((lows, low)), np.concatenate((highs, high))
     a = 1.0 / m
-    high_col = rows["high"].to_numpy(dtype=float, na_value=np.nan)
-    low_col = rows["low"].to_numpy(dtype=float, na_value=np.nan)
-    close_col = rows["close"].to_numpy(dtype=float, na_value=np.nan)
-    for i in np.flatnonzero(accepted):
-        lows.append(low_col[i])
-        highs.append(high_col[i])
-        lows, highs = lows[-n:], highs[-n:]
-        rsv = np.nan
-        if len(lows) == n and not np.isnan(lows).any() and not np.isnan(highs).any():
-            low_n, high_n = min(lows), max(highs)
-            if high_n != low_n and not np.isnan(close_col[i]):
-                rsv = (close_col[i] - low_n) / (high_n - low_n) * 100.0
+    scored = []
+    for rsv in _rsv(lows, highs, close, n).tolist():
         k, wk = _smooth(k, wk, rsv, a)
         d, wd = _smooth(d, wd, k, a)
         j = 3.0 * k - 2.0 * d
-        out_k[i], out_d[i], out_j[i], out_prev[i] = k, d, j, last_j
+        scored.append((k, d, j, last_j))
         last_j = j
-        lows, highs = lows[-(n - 1):] if n > 1 else [], highs[-(n - 1):] if n > 1 else []
+    if scored:
+        scores[accepted] = scored
+    kept = max(len(lows) - (n - 1), 0)
+    lows, highs = lows[kept:], highs[kept:]
 
     if accepted.any():
         mark = pd.Timestamp(days[accepted].max(), unit="D").date()
-    rows = rows.assign(accepted=accepted, k=out_k, d=out_d, j=out_j, prev_j=out_prev)
+    rows = rows.assign(accepted=accepted, **dict(zip(("k", "d", "j", "prev_j"), scores.T)))
     new_state = (
         mark,
         _nullable_list(lows),
