@@ -268,18 +268,19 @@ QUARANTINE_SCHEMA = T.StructType(
 
 ACCEPTED_SCHEMA = T.StructType(
     [f for f in SCORED_SCHEMA.fields if f.name in ("symbol", "date", *FEED_VALUES)]
-    + [T.StructField("month", T.IntegerType()), T.StructField("batch", T.LongType())]
+    + [T.StructField("batch", T.LongType())]
 )
 
 
 def quarantine_rejects(spark: SparkSession, accepted_dir: str, quarantine_dir: str):
     """foreachBatch handler diverting rejected rows, with a reason, to quarantine.
 
-    Accepted bars are kept per month and batch (``month=<yyyyMM>/batch=<id>``
-    folders) so a rejected row can be compared with the bar accepted for its
-    (symbol, date), which was accepted in this batch or an earlier one. Only the
-    months that rejected rows name are read, so a batch costs the same however
-    long the stream has run. A rejected row is a
+    Accepted bars are kept per batch (``batch=<id>`` folders) so a rejected
+    row can be compared with the bar accepted for its (symbol, date), which
+    was accepted in this batch or an earlier one. Later batches hold later bars,
+    so the dates of the rejected rows tell the scan which files to skip, and
+    refetched recent bars cost the same however long the stream has run. A
+    rejected row is a
     ``repeat`` of an equal accepted bar, ``restated`` if that bar differs, and
     ``late`` if no bar of its date was accepted.
     """
@@ -290,15 +291,15 @@ def quarantine_rejects(spark: SparkSession, accepted_dir: str, quarantine_dir: s
             divert(rows, batch_id)
 
     def divert(batch: DataFrame, batch_id: int) -> None:
-        month = (F.year("date") * 100 + F.month("date")).alias("month")
-        kept = batch.where(F.col("accepted")).select("symbol", "date", *FEED_VALUES, month)
-        kept.withColumn("batch", F.lit(batch_id)).repartition("month").write.mode("overwrite").option(
+        kept = batch.where(F.col("accepted")).select("symbol", "date", *FEED_VALUES)
+        kept.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy("month", "batch").parquet(accepted_dir)
+        ).partitionBy("batch").parquet(accepted_dir)
         rejected = batch.where(~F.col("accepted"))
-        months = [row.month for row in rejected.select(month).distinct().collect()]
-        known = spark.read.schema(ACCEPTED_SCHEMA).parquet(accepted_dir)
-        known = known.where(F.col("month").isin(months) & (F.col("batch") <= batch_id))
+        first, last = rejected.agg(F.min("date"), F.max("date")).first()
+        known = spark.read.schema(ACCEPTED_SCHEMA).parquet(accepted_dir).where(
+            (F.col("batch") <= batch_id) & F.col("date").between(F.lit(first), F.lit(last))
+        )
         near = known.join(rejected.select("symbol", "date").distinct(), ["symbol", "date"], "left_semi")
         ref = near.select(
             "symbol", "date", F.lit(True).alias("seen"), *[F.col(c).alias(f"acc_{c}") for c in FEED_VALUES]
