@@ -2,10 +2,9 @@
 
 Each job is one entry point with explicit inputs and output folders. Jobs
 check their preconditions (non-empty listings, a consistent store) before
-writing anything, and first write whatever is about to replace stored data
-to a table in the shared ``spark.checkpoint.dir`` folder. A rewrite
-therefore never reads the folders it is replacing, and a lost executor
-re-reads that table instead of recomputing from the store.
+writing anything. A job that replaces files it also reads first writes the new
+rows to a table in the shared ``spark.checkpoint.dir`` folder, so a lost
+executor re-reads that table instead of the replaced files.
 """
 
 from __future__ import annotations
@@ -86,15 +85,16 @@ def ingest_feed(
 
 
 def import_history(history: DataFrame, store_dir: str) -> None:
-    """Load a flat history table into a per-code store, replacing it whole.
+    """Load a flat history table into a store, replacing it whole.
 
     The store holds each bar once. Of rows that differ only in their stale K,
     D, J, the greatest (k, d, j) stays.
     """
     stale = F.max(F.struct(*schemas.INDICATOR_COLUMNS)).alias("stale")
     rows = history.groupBy(*schemas.BAR_COLUMNS).agg(stale)
+    rows = rows.select(*schemas.BAR_COLUMNS, "stale.*")
     write_parquet_store(
-        rows.select(*schemas.BAR_COLUMNS, "stale.*"), store_dir, replace_all=True
+        rows.repartition("code").sortWithinPartitions("code", "date"), store_dir, replace_all=True
     )
 
 
@@ -111,8 +111,8 @@ def refresh_store(
     """Bring the store up to date and return it as stored afterwards.
 
     Aborts before writing when a listing is empty or the store holds two
-    differing bars for one (code, date). Only the folders of stocks that
-    gained bars are rewritten. A rerun with the same ``as_of`` finds no new
+    differing bars for one (code, date). Only stocks that gained bars are
+    rewritten. A rerun with the same ``as_of`` finds no new
     bars and writes nothing, so a refresh that stopped part-way resumes by
     simply running again.
     """
@@ -134,7 +134,12 @@ def refresh_csv_store(
     Only the files of stocks that gained bars are replaced. A folder that does
     not exist is an empty store.
     """
-    return _refresh(spark, store_dir, sh, sz, feed, as_of, n, m, read_csv_store, write_flat_csv_store)
+
+    def replace_files(rebuilt: DataFrame, store_dir: str) -> None:
+        with session.materialized(spark, rebuilt, "refresh-rebuilt") as staged:
+            write_flat_csv_store(staged, store_dir)
+
+    return _refresh(spark, store_dir, sh, sz, feed, as_of, n, m, read_csv_store, replace_files)
 
 
 def _refresh(spark, store_dir, sh, sz, feed, as_of, n, m, read_store, write_store) -> DataFrame:
@@ -146,9 +151,7 @@ def _refresh(spark, store_dir, sh, sz, feed, as_of, n, m, read_store, write_stor
         return history
     delta = R.delta_bars(R.refresh_plan(U.universe(sh, sz), history), feed, as_of)
     with session.materialized(spark, delta, "refresh-new") as new:
-        parts = R.incremental_parts(history, new, n, m)
-        with session.materialized(spark, parts.rebuilt, "refresh-rebuilt") as rebuilt:
-            write_store(rebuilt, store_dir)
+        write_store(R.incremental_parts(history, new, n, m).rebuilt, store_dir)
     return read_store(spark, store_dir)
 
 
