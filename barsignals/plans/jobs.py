@@ -188,8 +188,8 @@ def rebuild_store(
     history = read_parquet_store(spark, store_dir)
     as_of = resolve_as_of(feed, as_of)
     rebuilt = R.rebuild_parts(U.universe(sh, sz), history, current_bars(feed), as_of, n, m)
-    with session.materialized(spark, rebuilt, "rebuild") as staged:
-        write_parquet_store(staged, store_dir, replace_all=True)
+    # Every stored stock is among them, so this replaces the whole store.
+    write_parquet_store(rebuilt, store_dir)
     return read_parquet_store(spark, store_dir)
 
 
