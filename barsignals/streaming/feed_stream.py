@@ -12,8 +12,8 @@ same result:
 
 * append sinks use Spark's file sink, whose commit log records each batch
   exactly once;
-* ``foreachBatch`` sinks overwrite a folder named by the batch id, whole keys
-  (dynamic partition overwrite), or the older of a small table's two versions,
+* ``foreachBatch`` sinks overwrite a folder named by the batch id, whole
+  stocks of the bar store, or the older of a small table's two versions,
   with values that do not depend on how often the batch ran.
 
 Each micro-batch is bounded by ``maxFilesPerTrigger``, which also bounds how
@@ -337,11 +337,11 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 
 def merge_into_store(spark: SparkSession, store_dir: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler merging accepted bars into the per-code bar store.
+    """foreachBatch handler merging accepted bars into the bar store.
 
     For the codes that gained bars, stored bars and new bars are unioned by
     (code, date), K, D, J are recomputed over each such code's whole history
-    and only those codes' folders are rewritten. Identical rows collapse, so
+    and only those codes are rewritten. Identical rows collapse, so
     a replayed batch leaves the store as it was.
     """
 
@@ -349,17 +349,15 @@ def merge_into_store(spark: SparkSession, store_dir: str) -> Callable[[DataFrame
         accepted = batch.where(F.col("accepted")).select(*schemas.BAR_COLUMNS)
         # Written once: each use of the batch itself would run the state step again.
         with session.materialized(spark, accepted, f"store-batch-{batch_id}") as new:
-            merge(new, batch_id)
+            merge(new)
 
-    def merge(new: DataFrame, batch_id: int) -> None:
+    def merge(new: DataFrame) -> None:
         changed = new.select("code").distinct()
         old = read_parquet_store(spark, store_dir).select(*schemas.BAR_COLUMNS)
         old = old.join(changed, "code", "left_semi")
         # One distinct over stored and new bars together drops stale K, D, J
         # duplicates and any bar a replayed batch already merged.
-        merged = recompute(old.unionByName(new).dropDuplicates())
-        with session.materialized(spark, merged, f"store-merge-{batch_id}") as staged:
-            write_parquet_store(staged, store_dir)
+        write_parquet_store(recompute(old.unionByName(new).dropDuplicates()), store_dir)
 
     return handle
 
