@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding with recursive DuckDB queries inside each partition.
 
-A task splits its texts into words and encodes each distinct word once. All
-new words of a batch enter one recursive query as rows of (word, position,
-token). A step joins neighbouring tokens with the merge table and contracts
-every word's leftmost pair of least rank, until nothing merges. Decoding joins
-token ids with their bytes and aggregates them in order.
+A worker splits its texts into words, encodes each distinct word once and
+remembers it for later batches and tasks. New words enter a recursive query
+together, as rows of (word, position, token). A step joins neighbouring tokens
+with the merge table and contracts every word's leftmost pair of least rank,
+until nothing merges. Decoding joins token ids with their bytes and aggregates
+them in order.
 
 Words are first cut between bytes that stand together in no token. What is still
 long goes through a query of its own, which contracts all places of the least pair
@@ -18,6 +19,7 @@ row are encoded alike. Extra columns are ignored. A single word may be of any le
 from __future__ import annotations
 
 import base64
+import functools
 import os
 from collections.abc import Iterator
 
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.llm.word_hashes import small_batches, text_slices
-from barsignals.llm.word_memory import WordMemory
+from barsignals.llm.word_memory import RecentIds, WordMemory
 
 #: What the rank file's tokenizer encodes separately: contractions, words, numbers, signs, spaces.
 SPLIT_PATTERN = (
@@ -38,6 +40,9 @@ SPLIT_PATTERN = (
 
 SLICE_CHARS = 1_000_000
 
+#: Bytes of words that enter one query, or one word. It keeps the rows of all its steps in memory.
+QUERY_LETTERS = 150_000
+
 #: Bytes from which a word without a cut counts as long.
 LONG_WORD = 64
 
@@ -160,6 +165,7 @@ class BytePairs:
         self.db.execute("CREATE TABLE tokens AS SELECT token::INTEGER AS token, piece FROM pieces")
         self.byte_tokens = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN)
+        self.pieces = RecentIds(self._encode_pieces)
         self.memory = WordMemory(self._encode_words)
 
     def _load(self, name: str, rows: np.ndarray, columns: list[str]) -> None:
@@ -174,27 +180,29 @@ class BytePairs:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         pieces = [self.split.findall(word) for word in words]
-        ids = self._encode_pieces(set().union(*pieces))
+        distinct = list(set().union(*pieces))
+        ids = dict(zip(distinct, self.pieces.look_up(distinct), strict=True))
         return [b"".join([ids[piece] for piece in found]) for found in pieces]
 
-    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
-        data = {piece: piece.encode("utf-8") for piece in pieces}
-        ids = {
-            piece: self.ranks[x].to_bytes(4, "little") for piece, x in data.items() if x in self.ranks
-        }
-        rest = [piece for piece in data if piece not in ids]
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        data = [piece.encode("utf-8") for piece in pieces]
+        ids = [self.ranks[x].to_bytes(4, "little") if x in self.ranks else b"" for x in data]
+        rest = [i for i, x in enumerate(data) if x not in self.ranks]
         if not rest:
             return ids
-        piece = np.repeat(np.arange(len(rest)), [len(data[piece]) for piece in rest])
-        places, tokens = self._merged(np.frombuffer(b"".join(data[p] for p in rest), np.uint8), piece)
-        encoded = tokens[np.argsort(places)].astype("<u4").tobytes()
-        ends = 4 * np.cumsum(np.bincount(piece[places], minlength=len(rest)))
-        begin = 0
-        for text, end in zip(rest, ends.tolist(), strict=True):
-            ids[text] = encoded[begin:end]
-            begin = end
+        query = np.cumsum([len(data[i]) for i in rest]) // QUERY_LETTERS
+        for some in np.split(np.array(rest), np.flatnonzero(np.diff(query)) + 1):
+            for i, found in zip(some, self._merge_pieces([data[i] for i in some]), strict=True):
+                ids[i] = found
         return ids
 
+    def _merge_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        piece = np.repeat(np.arange(len(pieces)), [len(x) for x in pieces])
+        places, tokens = self._merged(np.frombuffer(b"".join(pieces), np.uint8), piece)
+        encoded = tokens[np.argsort(places)].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(piece[places], minlength=len(pieces)))).tolist()
+        return [encoded[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
     def _merged(self, letters: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First places and ids of the tokens that ``letters`` merge to within each piece."""
         begins = np.ones(len(letters), bool)
@@ -230,17 +238,23 @@ class BytePairs:
         return decoded
 
 
+@functools.lru_cache(maxsize=1)
+def _coder(rank_file: bytes) -> BytePairs:
+    """The vocabulary in ``rank_file``, kept with its words for a worker's later tasks."""
+    ranks = parse_ranks(rank_file)
+    return BytePairs(ranks, merge_table(ranks))
+
+
 def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:
     """(doc_id, ids, decoded) of ``docs`` (doc_id, text), by the vocabulary in ``rank_path``.
 
     ``ids`` holds little-endian unsigned 32-bit integers, without special
     tokens; ``decoded`` holds the bytes that these ids stand for.
     """
-    ranks = parse_ranks(read_ranks(rank_path))
-    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = BytePairs(*vocabulary.value)
+        coder = _coder(vocabulary.value)
         for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             for part in text_slices(texts, SLICE_CHARS):
@@ -253,7 +267,6 @@ def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:
                     ],
                     ["doc_id", "ids", "decoded"],
                 )
-        coder.db.close()
 
     return docs.select("doc_id", "text").mapInArrow(code, "doc_id long, ids binary, decoded binary")
 

@@ -20,6 +20,9 @@ _SPACES_MEET = re.compile(r" \s|\s ")
 #: Words after which a worker forgets those that it has not met again; about 30 MB.
 MOST_REMEMBERED = 150_000
 
+#: Mean length from which words count for more than one, so that long ones take no more memory.
+WORD_CHARS = 16
+
 
 def _split(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     """All texts' parts between lone spaces, and each text's number of them.
@@ -43,6 +46,28 @@ def _split(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     return pc.replace_with_mask(parts, first, pc.binary_join_element_wise("", parts.filter(first), " ")), counts
 
 
+class RecentIds:
+    """Remembers what ``encode`` returned for strings met lately, about ``most`` to twice as many."""
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = MOST_REMEMBERED):
+        self.encode, self.most = encode, most
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.chars = 0
+
+    def look_up(self, parts: list[str]) -> list[bytes]:
+        """The ids of distinct strings."""
+        if max(len(self.known), self.chars // WORD_CHARS) > self.most:
+            self.known, self.older, self.chars = {}, self.known, 0
+        known, older = self.known, self.older
+        new = [part for part in parts if part not in known]
+        self.chars += sum(map(len, new))
+        known.update((part, older[part]) for part in new if part in older)
+        new = [part for part in new if part not in known]
+        known.update(zip(new, self.encode(new), strict=True))
+        return [known[part] for part in parts]
+
+
 class WordMemory:
     """Ids of texts by way of ``encode``, which is asked only for parts not remembered.
 
@@ -51,21 +76,10 @@ class WordMemory:
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = MOST_REMEMBERED):
-        self.encode, self.most = encode, most
-        self.words: dict[str, bytes] = {}
-        self.older_words: dict[str, bytes] = {}
-
-    def _look_up(self, parts: list[str]) -> list[bytes]:
-        """The ids of distinct parts."""
-        if len(self.words) > self.most:
-            self.words, self.older_words = {}, self.words
-        known, older = self.words, self.older_words
-        new = [part for part in parts if part not in known]
-        known.update((part, older[part]) for part in new if part in older)
-        new = [part for part in new if part not in known]
-        written = [part[1:] if part[:1] == " " else f" {part}" for part in new]
-        known.update(zip(new, self.encode(written), strict=True))
-        return [known[part] for part in parts]
+        def encode_parts(parts: list[str]) -> list[bytes]:
+            return encode([part[1:] if part[:1] == " " else f" {part}" for part in parts])
+
+        self.words = RecentIds(encode_parts, most)
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null has none."""
@@ -74,7 +88,7 @@ class WordMemory:
         parts, counts = _split([text or "" for text in texts])
         distinct = parts.dictionary_encode()
         part = distinct.indices.to_numpy()
-        found = self._look_up(distinct.dictionary.to_pylist())
+        found = self.words.look_up(distinct.dictionary.to_pylist())
         sizes = np.array([len(ids) // 4 for ids in found])
         begin = np.cumsum(sizes) - sizes
         taken = sizes[part]

@@ -74,6 +74,15 @@ def test_long_words_agree_with_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_a_word_is_merged_once_whatever_sign_follows():
+    ranks = parse_ranks(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    coder = BytePairs(ranks, merge_table(ranks))
+    before = coder.encode(["a zorbulanty, b"])[0]  # a word made up for the test
+    coder._merged = None
+    after = coder.encode(["a zorbulanty; b"])[0]
+    assert coder.decode([before, after]) == [b"a zorbulanty, b", b"a zorbulanty; b"]
+
+
 def test_token_files_keep_document_order(spark, tmp_path):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
