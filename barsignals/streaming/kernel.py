@@ -14,6 +14,7 @@ ship it to Python workers by value.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,9 +37,9 @@ def _nullable_list(values: list[float]) -> list[float | None]:
 def _smooth(y: float, w: float, x: float, a: float) -> tuple[float, float]:
     """One step of the recursive smoother; NaN is a missing value."""
     keep = 1.0 - a
-    if np.isnan(y):
+    if math.isnan(y):
         return x, w
-    if np.isnan(x):
+    if math.isnan(x):
         return y, w * keep
     if x == y:
         return y, 1.0
@@ -69,6 +70,9 @@ def advance(
 
     ``rows`` holds feed rows (NaN already NULL); returns them with
     ``accepted``, ``k``, ``d``, ``j`` and ``prev_j`` added, and the new state.
+
+    A batch brings few rows of each symbol, so columns are handled as arrays: each step
+    on a whole frame would cost more than the scores.
     """
     if state is None:
         mark, lows, highs, k, wk, d, wd, last_j = seed_mark, [], [], np.nan, 1.0, np.nan, 1.0, np.nan
@@ -77,16 +81,18 @@ def advance(
         lows, highs = [_nan(v) for v in lows or []], [_nan(v) for v in highs or []]
         k, wk, d, wd, last_j = _nan(k), float(wk), _nan(d), float(wd), _nan(last_j)
 
-    rows = rows.sort_values(["fetched_at", "date"], kind="stable").reset_index(drop=True)
-    days = pd.to_datetime(rows["date"]).to_numpy(dtype="datetime64[D]").astype(np.int64)
+    columns = {name: rows[name].array for name in rows.columns}
+    days = columns["date"].to_numpy().astype("datetime64[D]")
+    order = np.lexsort((days, columns["fetched_at"].to_numpy()))
+    columns = {name: values.take(order) for name, values in columns.items()}
+    days = days[order].astype(np.int64)
     floor = np.iinfo(np.int64).min if mark is None else np.datetime64(mark, "D").astype(np.int64)
     before = np.maximum.accumulate(np.concatenate(([floor], days)))[:-1]
     accepted = days > before
 
-    size = len(rows)
-    scores = np.full((size, 4), np.nan)
+    scores = np.full((len(rows), 4), np.nan)
     high, low, close = (
-        rows[c].to_numpy(dtype=float, na_value=np.nan)[accepted] for c in ("high", "low", "close")
+        columns[c].to_numpy(dtype=float, na_value=np.nan)[accepted] for c in ("high", "low", "close")
     )
     lows, highs = np.concatenate((lows, low)), np.concatenate((highs, high))
     a = 1.0 / m
@@ -103,8 +109,8 @@ def advance(
     lows, highs = lows[kept:], highs[kept:]
 
     if accepted.any():
-        mark = pd.Timestamp(days[accepted].max(), unit="D").date()
-    rows = rows.assign(accepted=accepted, **dict(zip(("k", "d", "j", "prev_j"), scores.T)))
+        mark = days[accepted].max().astype("datetime64[D]").item()
+    columns |= {"accepted": accepted, **dict(zip(("k", "d", "j", "prev_j"), scores.T))}
     new_state = (
         mark,
         _nullable_list(lows),
@@ -115,21 +121,23 @@ def advance(
         wd,
         None if np.isnan(last_j) else last_j,
     )
-    return rows, new_state
+    return pd.DataFrame(columns, copy=False), new_state
+
+
+def _first_known(values: pd.Series):
+    known = values.dropna()
+    return known.iloc[0] if len(known) else None
 
 
 def run_group(
     key: tuple, frames: Iterator[pd.DataFrame], state, n: int, m: int, columns: list[str]
 ) -> Iterator[pd.DataFrame]:
     """applyInPandasWithState body for one symbol."""
-    rows = pd.concat(list(frames), ignore_index=True)
+    frames = list(frames)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     if rows.empty:
         return
-    prior = state.get if state.exists else None
-    seed = rows["seed_mark"].dropna()
-    seed_mark = seed.iloc[0] if len(seed) else None
-    scored, new_state = advance(rows.drop(columns=["seed_mark"]), prior, seed_mark, n, m)
+    prior, seed_mark = (state.get, None) if state.exists else (None, _first_known(rows["seed_mark"]))
+    scored, new_state = advance(rows, prior, seed_mark, n, m)
     state.update(new_state)
-    for c in ("k", "d", "j", "prev_j"):
-        scored[c] = scored[c].astype("float64")
     yield scored[columns]

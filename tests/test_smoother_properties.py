@@ -91,3 +91,26 @@ def test_stream_state_split_anywhere_equals_one_pass(closes, split):
     both = pd.concat([first, second], ignore_index=True)
     for col in ("k", "d", "j", "prev_j"):
         assert same(list(one[col]), list(both[col]))
+
+
+def test_stream_rows_in_any_order_are_taken_by_fetch_and_date():
+    import datetime as dt
+
+    import pandas as pd
+
+    days = [dt.date(2024, 1, day) for day in (1, 2, 3, 4, 2, 5)]  # the second 2 January comes later
+    rows = pd.DataFrame(
+        {
+            "date": days,
+            "fetched_at": pd.to_datetime(["2024-03-01"] * 4 + ["2024-03-02"] * 2),
+            "high": [3.0, 4.0, 5.0, 6.0, 9.0, 7.0],
+            "low": [1.0, 2.0, 2.0, 3.0, 8.0, 4.0],
+            "close": [2.0, 3.0, 4.0, 5.0, 8.5, 5.0],
+        }
+    )
+    scored, state = kernel.advance(rows, None, None, 3, 3)
+    assert scored["accepted"].tolist() == [True, True, True, True, False, True]
+    mixed, same_state = kernel.advance(rows.iloc[[5, 2, 4, 0, 3, 1]], None, None, 3, 3)
+    pd.testing.assert_frame_equal(mixed, scored)
+    assert same_state == state
+    assert state[0] == dt.date(2024, 1, 5)
