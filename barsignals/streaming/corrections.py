@@ -8,6 +8,8 @@ before it, so the split into micro-batches changes nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -39,12 +41,13 @@ def signal_corrections(stream: DataFrame, n: int = DEFAULT_N, m: int = DEFAULT_M
         if state.exists:
             dates, *values = state.get
             known.dates, known.bars = list(dates), list(zip(*values, strict=True))
-        rows = pd.concat(list(frames), ignore_index=True)
+        rows = pd.concat(list(frames), ignore_index=True).dropna(subset="fetched_at")
+        rows = rows.sort_values("fetched_at", kind="stable")
+        values = rows[prices].astype(object).where(rows[prices].notna(), None)
+        bars = zip(rows["fetched_at"], rows["date"], values.itertuples(index=False, name=None), strict=True)
         found = []
-        for fetched_at, together in rows.groupby("fetched_at", sort=True):
-            values = together[prices].astype(object).where(together[prices].notna(), None)
-            bars = zip(together["date"], values.itertuples(index=False, name=None), strict=True)
-            changes = known_bars.corrections(known, list(bars), rule)
+        for fetched_at, together in groupby(bars, itemgetter(0)):
+            changes = known_bars.corrections(known, [bar[1:] for bar in together], rule)
             found += [(key[0], date, fetched_at, *change) for date, *change in changes]
         state.update((known.dates, *map(list, zip(*known.bars, strict=True))))
         yield pd.DataFrame(found, columns=columns).astype({"j": "float64"})
