@@ -2,10 +2,10 @@
 
 Landed feed files are read as a stream, one or more whole fetches per file
 and files arriving in fetch order. One stateful operator,
-``applyInPandasWithState`` keyed by symbol, decides which rows are accepted
-(a date later than every date already accepted for the symbol) and carries
-K, D and J forward bar by bar, so each accepted bar's values are final when
-emitted. Everything downstream is ordinary column expressions and sinks.
+``applyInPandasWithState`` over groups of symbols, decides which rows are
+accepted (a date later than every date already accepted for the symbol) and
+carries K, D and J forward bar by bar, so each accepted bar's values are final
+when emitted. Everything downstream is ordinary column expressions and sinks.
 
 Sinks are written so that a micro-batch replayed after a failure leaves the
 same result:
@@ -44,8 +44,13 @@ cloudpickle.register_pickle_by_value(kernel)
 
 FEED_VALUES = ["open", "high", "low", "close", "volume", "amount", "outstanding_share", "turnover"]
 
-STATE_SCHEMA = T.StructType(
+#: Groups that share out the symbols. A state update costs much the same for one symbol
+#: as for hundreds. A stream's checkpoint depends on this number.
+SYMBOL_GROUPS = 64
+
+SYMBOL_STATE = T.StructType(
     [
+        T.StructField("symbol", T.StringType()),
         T.StructField("mark", T.DateType()),
         T.StructField("lows", T.ArrayType(T.DoubleType())),
         T.StructField("highs", T.ArrayType(T.DoubleType())),
@@ -57,6 +62,8 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
+STATE_SCHEMA = T.StructType([T.StructField("symbols", T.ArrayType(SYMBOL_STATE))])
+
 SCORED_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
@@ -101,13 +108,14 @@ def scored_rows(
     else:
         seeds = marks.select("code", F.col("last_date").alias("seed_mark"))
         rows = rows.join(seeds, "code", "left")
-    rows = rows.select("symbol", "code", "date", *FEED_VALUES, "fetched_at", "seed_mark")
+    group = F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_GROUPS)).alias("symbol_group")
+    rows = rows.select("symbol", "code", "date", *FEED_VALUES, "fetched_at", "seed_mark", group)
     columns = SCORED_SCHEMA.fieldNames()
 
     def step(key, frames, state):
         return kernel.run_group(key, frames, state, n, m, columns)
 
-    return rows.groupBy("symbol").applyInPandasWithState(
+    return rows.groupBy("symbol_group").applyInPandasWithState(
         step, SCORED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

@@ -1,4 +1,4 @@
-"""Per-symbol state machine for streamed feed rows (pandas, no Spark imports).
+"""State machine for streamed feed rows of many symbols (pandas, no Spark imports).
 
 A streamed row is *accepted* when its date is later than every date already
 accepted for its symbol; rows are taken in fetch order and, within one
@@ -20,18 +20,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-# State layout, in order: accepted-date mark, last n - 1 lows and highs,
+# A symbol's state, in order: accepted-date mark, last n - 1 lows and highs,
 # K and its weight, D and its weight, last J. Spark's schema for it is
 # ``STATE_SCHEMA`` in the stream module.
-STATE_FIELDS = ["mark", "lows", "highs", "k", "wk", "d", "wd", "last_j"]
 
+#: A missing date as a number.
+NO_DAY = np.iinfo(np.int64).min
 
-def _nan(v) -> float:
-    return np.nan if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)
 
+def _nan(v: float | None) -> float:
+    return math.nan if v is None else v
 
-def _nullable_list(values: list[float]) -> list[float | None]:
-    return [None if np.isnan(x) else float(x) for x in values]
+
+def _nullable(values: list[float]) -> list[float | None]:
+    return [None if math.isnan(x) else x for x in values]
 
 
 def _smooth(y: float, w: float, x: float, a: float) -> tuple[float, float]:
@@ -47,97 +49,126 @@ def _smooth(y: float, w: float, x: float, a: float) -> tuple[float, float]:
     return (decayed * y + a * x) / (decayed + a), 1.0
 
 
-def _rsv(lows: np.ndarray, highs: np.ndarray, close: np.ndarray, n: int) -> np.ndarray:
-    """Where each close sits in the range of its bar and the n - 1 before, times 100.
+def _in_line(
+    kept: list[list], values: np.ndarray, places: np.ndarray, first: np.ndarray, held: int
+) -> np.ndarray:
+    """All stocks' new ``values`` at their ``places``, each stock's last ``held`` earlier ones before them.
 
-    ``lows`` and ``highs`` may begin with bars that have no close here. NaN where
-    fewer than n bars exist, any value is missing or the range is zero.
+    NaN stands for earlier ones that do not exist.
     """
-    rsv = np.full(len(close), np.nan)
-    full = min(max(len(lows) - n + 1, 0), len(close))
-    if full:
-        low_n = np.lib.stride_tricks.sliding_window_view(lows, n).min(axis=1)[-full:]
-        high_n = np.lib.stride_tricks.sliding_window_view(highs, n).max(axis=1)[-full:]
-        spread = np.where(high_n == low_n, np.nan, high_n - low_n)
-        rsv[-full:] = (close[-full:] - low_n) / spread * 100.0
-    return rsv
+    line = np.full(len(values) + held * len(kept), np.nan)
+    line[places] = values
+    for begin, earlier in zip(places[first], kept, strict=True):
+        line[begin - len(earlier) : begin] = earlier
+    return line
 
 
-def advance(
-    rows: pd.DataFrame, state: tuple | None, seed_mark: dt.date | None, n: int, m: int
-) -> tuple[pd.DataFrame, tuple]:
-    """Accept and score one symbol's rows of one micro-batch.
+def _rsv(low_n: np.ndarray, high_n: np.ndarray, close: np.ndarray) -> np.ndarray:
+    """Where each close sits in its rolling range, times 100; NaN if a value is missing or the range is zero."""
+    return (close - low_n) / np.where(high_n == low_n, np.nan, high_n - low_n) * 100.0
 
-    ``rows`` holds feed rows (NaN already NULL); returns them with
-    ``accepted``, ``k``, ``d``, ``j`` and ``prev_j`` added, and the new state.
 
-    A batch brings few rows of each symbol, so columns are handled as arrays: each step
-    on a whole frame would cost more than the scores.
-    """
-    if state is None:
-        mark, lows, highs, k, wk, d, wd, last_j = seed_mark, [], [], np.nan, 1.0, np.nan, 1.0, np.nan
-    else:
-        mark, lows, highs, k, wk, d, wd, last_j = state
-        lows, highs = [_nan(v) for v in lows or []], [_nan(v) for v in highs or []]
-        k, wk, d, wd, last_j = _nan(k), float(wk), _nan(d), float(wd), _nan(last_j)
+def _accepted(days: np.ndarray, stock: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Which rows, in order by stock, have a later day than their stock's mark and all its rows before."""
+    known = np.concatenate((days[days > NO_DAY], marks[marks > NO_DAY]))
+    if not len(known):
+        return np.zeros(len(days), bool)
+    first = known.min() - 1
+    begin = stock * (known.max() - first + 1)
+    # Days on one line, each stock's after all those of the stock before.
+    place = begin + np.maximum(days, first) - first
+    before = begin + np.maximum(marks[stock], first) - first
+    before[1:] = np.maximum(before[1:], np.maximum.accumulate(place)[:-1])
+    return place > before
+
+
+def fresh_state(seed_mark: dt.date | None) -> tuple:
+    """The state of a stock without accepted bars; only dates after ``seed_mark`` count."""
+    return seed_mark, [], [], None, 1.0, None, 1.0, None
+
+
+def advance_stocks(
+    rows: pd.DataFrame, stock: np.ndarray, states: list[tuple], n: int, m: int
+) -> tuple[pd.DataFrame, list[tuple]]:
+    """Accept and score the rows of many stocks that one micro-batch brings.
+
+    ``stock`` tells for each row which of ``states`` is its stock's. Returns the rows in
+    order by stock, fetch and date, with ``accepted``, ``k``, ``d``, ``j`` and ``prev_j``
+    added, and the new states.
 
+    A batch brings few rows of each stock, so all stocks' columns are handled as one
+    array each; only the smoothing goes from bar to bar.
+    """
     columns = {name: rows[name].array for name in rows.columns}
     days = columns["date"].to_numpy().astype("datetime64[D]")
-    order = np.lexsort((days, columns["fetched_at"].to_numpy()))
+    order = np.lexsort((days, columns["fetched_at"].to_numpy(), stock))
     columns = {name: values.take(order) for name, values in columns.items()}
-    days = days[order].astype(np.int64)
-    floor = np.iinfo(np.int64).min if mark is None else np.datetime64(mark, "D").astype(np.int64)
-    before = np.maximum.accumulate(np.concatenate(([floor], days)))[:-1]
-    accepted = days > before
+    days, stock = days[order].astype(np.int64), stock[order]
+    marks = np.array([state[0] for state in states], "datetime64[D]").astype(np.int64)
+    accepted = _accepted(days, stock, marks)
 
-    scores = np.full((len(rows), 4), np.nan)
     high, low, close = (
         columns[c].to_numpy(dtype=float, na_value=np.nan)[accepted] for c in ("high", "low", "close")
     )
-    lows, highs = np.concatenate((lows, low)), np.concatenate((highs, high))
+    gaining, first, counts = np.unique(stock[accepted], return_index=True, return_counts=True)
+    held = n - 1
+    places = np.arange(len(close)) + held * (np.repeat(np.arange(len(gaining)), counts) + 1)
+    lines = [
+        _in_line([states[i][field] for i in gaining], values, places, first, held)
+        for field, values in ((1, low), (2, high))
+    ]
+    low_n, high_n = (
+        pick(np.lib.stride_tricks.sliding_window_view(line, n), axis=1)[places - held]
+        if len(places)
+        else line
+        for pick, line in zip((np.min, np.max), lines)
+    )
+    rsv = _rsv(low_n, high_n, close).tolist()
+
     a = 1.0 / m
-    scored = []
-    for rsv in _rsv(lows, highs, close, n).tolist():
-        k, wk = _smooth(k, wk, rsv, a)
-        d, wd = _smooth(d, wd, k, a)
-        j = 3.0 * k - 2.0 * d
-        scored.append((k, d, j, last_j))
-        last_j = j
+    scored, new_days, states = [], days[accepted].astype("datetime64[D]"), list(states)
+    for number, begin, end in zip(gaining.tolist(), first.tolist(), (first + counts).tolist()):
+        k, wk, d, wd, last_j = map(_nan, states[number][3:])
+        for value in rsv[begin:end]:
+            k, wk = _smooth(k, wk, value, a)
+            d, wd = _smooth(d, wd, k, a)
+            j = 3.0 * k - 2.0 * d
+            scored.append((k, d, j, last_j))
+            last_j = j
+        stop = places[end - 1] + 1
+        ranges = [_nullable(line[stop - held : stop].tolist()) for line in lines]
+        states[number] = (new_days[end - 1].item(), *ranges, *_nullable([k, wk, d, wd, last_j]))
+    scores = np.full((len(rows), 4), np.nan)
     if scored:
         scores[accepted] = scored
-    kept = max(len(lows) - (n - 1), 0)
-    lows, highs = lows[kept:], highs[kept:]
-
-    if accepted.any():
-        mark = days[accepted].max().astype("datetime64[D]").item()
     columns |= {"accepted": accepted, **dict(zip(("k", "d", "j", "prev_j"), scores.T))}
-    new_state = (
-        mark,
-        _nullable_list(lows),
-        _nullable_list(highs),
-        None if np.isnan(k) else k,
-        wk,
-        None if np.isnan(d) else d,
-        wd,
-        None if np.isnan(last_j) else last_j,
-    )
-    return pd.DataFrame(columns, copy=False), new_state
+    return pd.DataFrame(columns, copy=False), states
 
 
-def _first_known(values: pd.Series):
-    known = values.dropna()
-    return known.iloc[0] if len(known) else None
+def advance(
+    rows: pd.DataFrame, state: tuple | None, seed_mark: dt.date | None, n: int, m: int
+) -> tuple[pd.DataFrame, tuple]:
+    """``advance_stocks`` for the rows and the state of one stock."""
+    one = [fresh_state(seed_mark) if state is None else state]
+    scored, (new_state,) = advance_stocks(rows, np.zeros(len(rows), np.int64), one, n, m)
+    return scored, new_state
 
 
 def run_group(
     key: tuple, frames: Iterator[pd.DataFrame], state, n: int, m: int, columns: list[str]
 ) -> Iterator[pd.DataFrame]:
-    """applyInPandasWithState body for one symbol."""
+    """applyInPandasWithState body for a group of symbols."""
     frames = list(frames)
     rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     if rows.empty:
         return
-    prior, seed_mark = (state.get, None) if state.exists else (None, _first_known(rows["seed_mark"]))
-    scored, new_state = advance(rows, prior, seed_mark, n, m)
-    state.update(new_state)
+    stock, symbols = pd.factorize(rows["symbol"], use_na_sentinel=False)
+    symbols = [None if pd.isna(symbol) else symbol for symbol in symbols]
+    seeded = rows[rows["seed_mark"].notna()].drop_duplicates("symbol")
+    seeds = dict(zip(seeded["symbol"], seeded["seed_mark"]))
+    known = {symbol: tuple(values) for symbol, *values in state.get[0]} if state.exists else {}
+    states = [known.get(symbol) or fresh_state(seeds.get(symbol)) for symbol in symbols]
+    scored, states = advance_stocks(rows, stock, states, n, m)
+    known |= zip(symbols, states)
+    state.update(([(symbol, *values) for symbol, values in known.items()],))
     yield scored[columns]

@@ -114,3 +114,34 @@ def test_stream_rows_in_any_order_are_taken_by_fetch_and_date():
     pd.testing.assert_frame_equal(mixed, scored)
     assert same_state == state
     assert state[0] == dt.date(2024, 1, 5)
+
+
+def test_stocks_scored_together_equal_each_alone():
+    import datetime as dt
+
+    import pandas as pd
+
+    def fetched(symbol, start, closes):
+        days = [dt.date(2024, 1, 1) + dt.timedelta(days=start + i) for i in range(len(closes))]
+        frame = pd.DataFrame({"symbol": symbol, "date": days, "close": closes})
+        frame["fetched_at"] = pd.Timestamp("2024-03-01")
+        return frame.assign(high=frame["close"] + 1, low=frame["close"] - 2)
+
+    # Made up for the test: the second batch repeats bars of two stocks and brings a new one.
+    batches = [
+        pd.concat([fetched("sh1", 0, [5.0, 6, 7, 3]), fetched("sz2", 3, [9.0])]),
+        pd.concat([fetched("sz3", 0, [1.0, 2]), fetched("sz2", 2, [9.0, 9, 4, 5]), fetched("sh1", 1, [6.0, 7, 8])]),
+    ]
+    symbols = ["sz2", "sh1", "sz3"]
+    together = [kernel.fresh_state(None)] * 3
+    alone = dict.fromkeys(symbols)
+    for rows in batches:
+        stock = np.array([symbols.index(symbol) for symbol in rows["symbol"]])
+        scored, together = kernel.advance_stocks(rows, stock, together, 3, 3)
+        for i, symbol in enumerate(symbols):
+            own = rows[rows["symbol"] == symbol]
+            if len(own):
+                want, alone[symbol] = kernel.advance(own, alone[symbol], None, 3, 3)
+                got = scored[scored["symbol"] == symbol].reset_index(drop=True)
+                pd.testing.assert_frame_equal(got, want)
+                assert together[i] == alone[symbol]
