@@ -20,8 +20,11 @@ from __future__ import annotations
 
 import base64
 import functools
+import gc
 import os
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -30,7 +33,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignals.llm.word_hashes import small_batches, text_slices
+from barsignals.llm.word_hashes import give_back_memory, small_batches, text_slices
 from barsignals.llm.word_memory import RecentIds, WordMemory
 
 #: What the rank file's tokenizer encodes separately: contractions, words, numbers, signs, spaces.
@@ -38,7 +41,10 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
+
+#: Seconds without a task after which a worker forgets its vocabulary and words.
+IDLE_SECONDS = 5.0
 
 #: Bytes of words that enter one query, or one word. It keeps the rows of all its steps in memory.
 QUERY_LETTERS = 150_000
@@ -245,6 +251,32 @@ def _coder(rank_file: bytes) -> BytePairs:
     return BytePairs(ranks, merge_table(ranks))
 
 
+def _forget() -> None:
+    _coder.cache_clear()
+    gc.collect()
+    give_back_memory()
+
+
+#: Runs ``_forget`` unless another task begins before.
+_forgetting = threading.Timer(IDLE_SECONDS, _forget)
+
+
+@contextmanager
+def _kept_coder(rank_file: bytes) -> Iterator[BytePairs]:
+    """The vocabulary for one task, left to tasks that follow soon.
+
+    Spark keeps workers while other steps run, which may need the memory.
+    """
+    global _forgetting
+    _forgetting.cancel()
+    try:
+        yield _coder(rank_file)
+    finally:
+        _forgetting = threading.Timer(IDLE_SECONDS, _forget)
+        _forgetting.daemon = True
+        _forgetting.start()
+
+
 def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:
     """(doc_id, ids, decoded) of ``docs`` (doc_id, text), by the vocabulary in ``rank_path``.
 
@@ -254,19 +286,19 @@ def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(vocabulary.value)
-        for batch in small_batches(batches):
-            texts = batch.column("text").to_pylist()
-            for part in text_slices(texts, SLICE_CHARS):
-                ids = coder.encode(texts[part])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(part.start, len(ids)),
-                        pa.array(ids, pa.binary()),
-                        pa.array(coder.decode(ids), pa.binary()),
-                    ],
-                    ["doc_id", "ids", "decoded"],
-                )
+        with _kept_coder(vocabulary.value) as coder:
+            for batch in small_batches(batches):
+                texts = batch.column("text").to_pylist()
+                for part in text_slices(texts, SLICE_CHARS):
+                    ids = coder.encode(texts[part])
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column("doc_id").slice(part.start, len(ids)),
+                            pa.array(ids, pa.binary()),
+                            pa.array(coder.decode(ids), pa.binary()),
+                        ],
+                        ["doc_id", "ids", "decoded"],
+                    )
 
     return docs.select("doc_id", "text").mapInArrow(code, "doc_id long, ids binary, decoded binary")
 

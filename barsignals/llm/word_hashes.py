@@ -125,6 +125,11 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for begin in range(0, batch.num_rows, SMALL_BATCH):
             yield batch.slice(begin, SMALL_BATCH)
     batch = None
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return memory that this process holds but no longer uses."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
     if trim:

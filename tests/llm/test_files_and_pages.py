@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
 
+from barsignals.llm import byte_pairs
 from barsignals.llm.addressable_codes import CodeReader, write_codes
 from barsignals.llm.byte_pairs import (
     SPLIT_PATTERN,
@@ -83,6 +84,17 @@ def test_a_word_is_merged_once_whatever_sign_follows():
     assert coder.decode([before, after]) == [b"a zorbulanty, b", b"a zorbulanty; b"]
 
 
+def test_an_idle_worker_forgets_its_vocabulary(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "IDLE_SECONDS", 0.5)
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    with byte_pairs._kept_coder(ranks) as first:
+        pass
+    with byte_pairs._kept_coder(ranks) as second:
+        assert second is first
+    byte_pairs._forgetting.join(30)
+    assert byte_pairs._coder.cache_info().currsize == 0
+
+
 def test_token_files_keep_document_order(spark, tmp_path):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
